@@ -110,3 +110,21 @@ def unseen_levels(fitting: DataFrame, applied: DataFrame, columns: Sequence[str]
         F.count(F.lit(1)).alias("request_count"))
     cond = (counted["column_name"] == seen["_c"]) & counted["value"].eqNullSafe(seen["_v"])
     return counted.join(seen, cond, "left_anti")
+
+
+def save_encoding(spark, enc: CategoryEncoding, path: str) -> None:
+    """Store fitted levels as a small Parquet table (column_name, position, value, level_index)."""
+    rows = []
+    for pos, c in enumerate(enc.columns):
+        for i, v in enumerate(enc.levels[c]):
+            rows.append((c, pos, v, float(i)))
+    schema = "column_name string, position int, value string, level_index double"
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def load_encoding(spark, path: str) -> CategoryEncoding:
+    rows = spark.read.parquet(path).collect()
+    columns = [c for _, c in sorted({(r["position"], r["column_name"]) for r in rows})]
+    levels = {c: tuple(v for _, v in sorted((r["level_index"], r["value"]) for r in rows
+                                            if r["column_name"] == c)) for c in columns}
+    return CategoryEncoding(tuple(columns), levels)
