@@ -5,13 +5,18 @@ a feature vector and label are collapsed into one row whose weight is their coun
 likelihood (and the weighted Gini statistics of the tree) equal those of the full table, so the fit
 is the same, but MLlib's optimiser then iterates over a table whose size is bounded by the number of
 distinct feature combinations rather than by the data: one aggregation pass instead of one pass per
-L-BFGS iteration or tree level. The random forest's bootstrap samples individual rows, which a
-weighted table cannot reproduce, so the forest trains on the rows themselves.
+L-BFGS iteration or tree level. The random forest is bagged the same way: a bootstrap gives each training row a Poisson(1) number of
+copies per tree, so a tree's weight for a feature combination is the sum of its rows' draws. Those
+sums are computed in the same aggregation pass (draws keyed on row identity, one per tree), and each
+tree is then grown on the aggregated table with its own weight column and square-root feature
+subsets; the forest's probability is the mean of the trees' leaf class shares, as in MLlib.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -22,16 +27,38 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rarebal.functions.keyed_random import keyed_uniform, poisson_draw
+
 FEATURES = "features"
 LABEL = "label"
 WEIGHT = "weight"
 
 
-def aggregate_training_rows(df: DataFrame, features: str, label: str,
-                            keep: Sequence[str] = ()) -> DataFrame:
-    """Collapse rows with equal (features, label[, keep...]) into one row with a ``weight`` count."""
-    return df.groupBy(F.col(features).alias(FEATURES), F.col(label).cast("double").alias(LABEL),
-                      *keep).agg(F.count(F.lit(1)).cast("double").alias(WEIGHT))
+def bootstrap_weight(t: int) -> str:
+    return f"_boot{t}"
+
+
+def aggregate_training_rows(df: DataFrame, group: Sequence[str | Column], *,
+                            key: Sequence[str | Column] = (), seed: str = "forest",
+                            num_trees: int = 0) -> DataFrame:
+    """Collapse rows with equal ``group`` values into one row carrying ``weight`` (their count) and,
+    for each of ``num_trees`` trees, ``_boot<t>``: the sum of the rows' Poisson(1) bootstrap draws,
+    keyed on ``key`` (a unique row identity) so that the draws do not depend on partitioning."""
+    aggs = [F.count(F.lit(1)).cast("double").alias(WEIGHT)]
+    for t in range(num_trees):
+        draw = poisson_draw(keyed_uniform(f"{seed}:{t}", *key), 1.0)
+        aggs.append(F.sum(draw).cast("double").alias(bootstrap_weight(t)))
+    return df.groupBy(*group).agg(*aggs)
+
+
+@dataclass(frozen=True)
+class BaggedForest:
+    """Trees grown on bootstrap weights; probability is the mean of the trees' probabilities."""
+
+    trees: tuple
+
+    def copy(self):
+        return self
 
 
 def _as_vectors(df: DataFrame) -> DataFrame:
@@ -56,16 +83,30 @@ def fit_decision_tree(weighted: DataFrame, *, max_depth: int = 5, max_bins: int
     return dt.fit(_as_vectors(weighted))
 
 
-def fit_random_forest(rows: DataFrame, features: str, label: str, *, num_trees: int = 10,
-                      max_depth: int = 5, seed: int = 11, **params):
-    """Random forest of ``num_trees`` Gini trees, each on a bootstrap sample of the rows, with about
-    sqrt(slot count) candidate slots per split."""
-    data = rows.select(array_to_vector(F.col(features)).alias(FEATURES),
-                       F.col(label).cast("double").alias(LABEL))
-    rf = RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, numTrees=num_trees,
-                                maxDepth=max_depth, impurity="gini", featureSubsetStrategy="sqrt",
-                                bootstrap=True, subsamplingRate=1.0, seed=seed, **params)
-    return rf.fit(data)
+def fit_random_forest(weighted: DataFrame, *, num_trees: int = 10, max_depth: int = 5,
+                      max_bins: int = 32, seed: int = 11, parallelism: int = 4, **params) -> BaggedForest:
+    """Random forest of ``num_trees`` Gini trees of depth at most ``max_depth``, each grown on its
+    bootstrap weights (``_boot<t>`` of :func:`aggregate_training_rows`) and considering about
+    sqrt(slot count) candidate slots at each split.
+
+    The trees are independent, so up to ``parallelism`` of them are fitted at once (concurrent Spark
+    jobs from a thread pool, as MLlib's own model selection does).
+    """
+    data = _as_vectors(weighted).persist()
+
+    def grow(t: int):
+        tree = RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, weightCol=bootstrap_weight(t),
+                                      numTrees=1, bootstrap=False, featureSubsetStrategy="sqrt",
+                                      maxDepth=max_depth, maxBins=max_bins, impurity="gini",
+                                      seed=seed + t, **params)
+        return tree.fit(data.where(F.col(bootstrap_weight(t)) > 0))
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, num_trees))) as pool:
+            trees = tuple(pool.map(grow, range(num_trees)))
+    finally:
+        data.unpersist()
+    return BaggedForest(trees)
 
 
 def score(model, df: DataFrame, features: str, *, probability: str = "probability",
@@ -78,6 +119,8 @@ def score(model, df: DataFrame, features: str, *, probability: str = "probabilit
     """
     tmp = "_score"
     base = df.withColumn(f"{tmp}_features", array_to_vector(F.col(features)))
+    if isinstance(model, BaggedForest):
+        return _score_forest(model, base, tmp, probability, prediction)
     model = model.copy()
     model.setFeaturesCol(f"{tmp}_features")
     model.setPredictionCol(f"{tmp}_prediction")
@@ -92,6 +135,25 @@ def score(model, df: DataFrame, features: str, *, probability: str = "probabilit
     return out.drop(f"{tmp}_features", f"{tmp}_prediction", f"{tmp}_probability", f"{tmp}_raw")
 
 
+def _score_forest(forest: BaggedForest, base: DataFrame, tmp: str, probability: str,
+                  prediction: str) -> DataFrame:
+    out = base
+    names = []
+    for t, tree in enumerate(forest.trees):
+        tree = tree.copy()
+        tree.setFeaturesCol(f"{tmp}_features")
+        tree.setPredictionCol(f"{tmp}_p{t}")
+        tree.setProbabilityCol(f"{tmp}_v{t}")
+        tree.setRawPredictionCol(f"{tmp}_r{t}")
+        out = tree.transform(out).drop(f"{tmp}_p{t}", f"{tmp}_r{t}")
+        out = out.withColumn(f"{tmp}_q{t}", vector_to_array(F.col(f"{tmp}_v{t}")).getItem(1)).drop(f"{tmp}_v{t}")
+        names.append(f"{tmp}_q{t}")
+    mean = sum((F.col(n) for n in names[1:]), F.col(names[0])) / F.lit(float(len(names)))
+    out = out.withColumn(probability, mean).withColumn(
+        prediction, F.when(F.col(probability) > F.lit(0.5), F.lit(1.0)).otherwise(F.lit(0.0)))
+    return out.drop(f"{tmp}_features", *names)
+
+
 def accuracy_report(df: DataFrame, label: str | Column, prediction: str | Column,
                     classes: Sequence[int] = (0, 1)) -> DataFrame:
     """One row: rows counted, accuracy (share predicted correctly) and test_error (1 - accuracy).

@@ -10,7 +10,9 @@ treat NULL as an ordinary level, so the fit is expressed directly:
   counted with partial aggregation, so the shuffle carries one record per level per task. The level
   list is the only thing collected, and its size is checked first.
 * **apply** is a projection of literal lookups per column; no join, so it stays in code generation
-  and never shuffles the table it encodes.
+  and never shuffles the table it encodes. For columns with few levels each value maps straight to
+  its whole one-hot block (one lookup per cell); wider columns map to the index and build the block
+  from it.
 """
 
 from __future__ import annotations
@@ -27,6 +29,9 @@ from rarebal.operators.joins import maybe_broadcast
 # Upper bound on distinct levels per categorical column; beyond it the column is not categorical.
 MAX_LEVELS_PER_COLUMN = 10_000
 
+# Up to this many levels a value maps directly to its literal one-hot block.
+BLOCK_LOOKUP_LEVELS = 64
+
 
 def unpivot_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, value)`` rows, one per input row and column, values as text."""
@@ -68,11 +73,27 @@ class CategoryEncoding:
         return F.when(c.isNull(), on_null).otherwise(lookup).cast("double")
 
     def block(self, column: str, source: Column | None = None) -> Column:
-        """One-hot block of ``m - 1`` doubles."""
-        if len(self.levels[column]) < 2:
+        """One-hot block of ``m - 1`` doubles; the last level and unseen values are all zeros."""
+        levels = self.levels[column]
+        if len(levels) < 2:
             raise ValueError(f"column {column!r} has a single level in the fitting rows; "
                              "it cannot be one-hot encoded")
-        return one_hot(self.index(column, source), self.slots(column))
+        slots = self.slots(column)
+        if len(levels) > BLOCK_LOOKUP_LEVELS:
+            return one_hot(self.index(column, source), slots)
+        c = F.col(column) if source is None else source
+
+        def block_of(i: int) -> Column:
+            return F.array(*[F.lit(1.0 if j == i else 0.0) for j in range(slots)])
+
+        zeros = block_of(-1)
+        pairs = []
+        for i, v in enumerate(levels):
+            if v is not None:
+                pairs += [F.lit(v), block_of(i)]
+        lookup = F.try_element_at(F.create_map(*pairs), c) if pairs else zeros
+        on_null = block_of(levels.index(None)) if None in levels else zeros
+        return F.coalesce(F.when(c.isNull(), on_null).otherwise(lookup), zeros)
 
     def features(self, order: Sequence[str] | None = None) -> Column:
         """The blocks concatenated in ``order`` (default: the fitted column order)."""
@@ -88,16 +109,16 @@ class CategoryEncoding:
 def fit_encoding(df: DataFrame, columns: Sequence[str],
                  max_levels: int = MAX_LEVELS_PER_COLUMN) -> CategoryEncoding:
     """Fit the level order of each column (one aggregate; only the level list reaches the driver)."""
-    levels = fit_category_levels(df, columns)
-    too_many = (levels.groupBy("column_name").count().where(F.col("count") > max_levels)
-                .select("column_name").limit(1).collect())
-    if too_many:
-        raise ValueError(f"column {too_many[0][0]!r} has more than {max_levels} levels; "
-                         "it is not a categorical column")
-    rows = levels.select("column_name", "value", "level_index").collect()
+    cap = max_levels * len(columns)
+    rows = (fit_category_levels(df, columns).select("column_name", "value", "level_index")
+            .limit(cap + 1).collect())
     by_col: dict[str, list[tuple[float, str | None]]] = {c: [] for c in columns}
     for r in rows:
         by_col[r["column_name"]].append((r["level_index"], r["value"]))
+    wide = [c for c, v in by_col.items() if len(v) > max_levels]
+    if wide or len(rows) > cap:
+        raise ValueError(f"column {(wide or list(columns))[0]!r} has more than {max_levels} levels; "
+                         "it is not a categorical column")
     return CategoryEncoding(tuple(columns), {c: tuple(v for _, v in sorted(by_col[c])) for c in columns})
 
 
