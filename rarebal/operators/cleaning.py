@@ -55,3 +55,13 @@ def project_columns(df: DataFrame, keep: Sequence[str] | None = None,
     if drop:
         df = df.drop(*drop)
     return df
+
+
+def union_all(*frames: DataFrame) -> DataFrame:
+    """Rows of every frame, repeats kept, columns matched by name (all frames share one schema)."""
+    if not frames:
+        raise ValueError("union_all needs at least one DataFrame")
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df)
+    return out
