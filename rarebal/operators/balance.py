@@ -72,12 +72,25 @@ def _check(sizes: ClassSizes, need_ratio: bool) -> None:
             f"majority class ({sizes.majority} rows), so the truncated ratio is 0")
 
 
+UNIFORM = "_u"
+
+
 def _with_copies(df: DataFrame, label: Column, copies_minority: Column, copies_majority: Column,
-                 majority: int, minority: int, keep_copy_index: bool) -> DataFrame:
+                 majority: int, minority: int, keep_copy_index: bool,
+                 uniform: Column | None = None) -> DataFrame:
+    """Emit each row of the two classes as many times as its copy count says.
+
+    A keyed ``uniform`` is computed once per row as its own column: the draw's comparison tree
+    reads it many times, and conditional branches are not shared by common-subexpression
+    elimination.
+    """
+    cols = [F.col(c) for c in df.columns]
+    rows = df.where(label.isin(majority, minority))
+    if uniform is not None:
+        rows = rows.withColumn(UNIFORM, uniform)
     copies = (F.when(label == F.lit(minority), copies_minority)
               .when(label == F.lit(majority), copies_majority))
-    cols = [F.col(c) for c in df.columns]
-    exploded = df.where(label.isin(majority, minority)).select(
+    exploded = rows.select(
         *cols, F.posexplode(F.array_repeat(F.lit(0), F.coalesce(copies, F.lit(0)))).alias(COPY, "_unused"))
     exploded = exploded.drop("_unused")
     return exploded if keep_copy_index else exploded.drop(COPY)
@@ -100,8 +113,9 @@ def oversample_random(df: DataFrame, label: str | Column, key: Sequence[str | Co
     sizes = sizes or class_sizes(df, label, majority, minority)
     _check(sizes, need_ratio=False)
     lam = sizes.majority / sizes.minority
-    draw = poisson_draw(keyed_uniform(seed, *key), lam)
-    return _with_copies(df, _c(label), draw, F.lit(1), majority, minority, keep_copy_index)
+    draw = poisson_draw(F.col(UNIFORM), lam)
+    return _with_copies(df, _c(label), draw, F.lit(1), majority, minority, keep_copy_index,
+                        keyed_uniform(seed, *key))
 
 
 def undersample_random(df: DataFrame, label: str | Column, key: Sequence[str | Column], seed: str, *,
@@ -115,9 +129,10 @@ def undersample_random(df: DataFrame, label: str | Column, key: Sequence[str | C
     sizes = sizes or class_sizes(df, label, majority, minority)
     _check(sizes, need_ratio=True)
     rate = 1.0 / (sizes.majority // sizes.minority)
-    u = keyed_uniform(seed, *key)
+    u = F.col(UNIFORM)
     draw = poisson_draw(u, rate) if replace else F.when(u < F.lit(rate), F.lit(1)).otherwise(F.lit(0))
-    return _with_copies(df, _c(label), F.lit(1), draw, majority, minority, keep_copy_index)
+    return _with_copies(df, _c(label), F.lit(1), draw, majority, minority, keep_copy_index,
+                        keyed_uniform(seed, *key))
 
 
 def poisson_tolerance(mean: float) -> float:

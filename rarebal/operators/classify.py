@@ -45,10 +45,11 @@ def aggregate_training_rows(df: DataFrame, group: Sequence[str | Column], *,
     for each of ``num_trees`` trees, ``_boot<t>``: the sum of the rows' Poisson(1) bootstrap draws,
     keyed on ``key`` (a unique row identity) so that the draws do not depend on partitioning."""
     aggs = [F.count(F.lit(1)).cast("double").alias(WEIGHT)]
+    uniforms = {f"_u{t}": keyed_uniform(f"{seed}:{t}", *key) for t in range(num_trees)}
     for t in range(num_trees):
-        draw = poisson_draw(keyed_uniform(f"{seed}:{t}", *key), 1.0)
-        aggs.append(F.sum(draw).cast("double").alias(bootstrap_weight(t)))
-    return df.groupBy(*group).agg(*aggs)
+        aggs.append(F.sum(poisson_draw(F.col(f"_u{t}"), 1.0)).cast("double").alias(bootstrap_weight(t)))
+    # Each tree's uniform is its own column, evaluated once per row rather than at every comparison.
+    return (df.withColumns(uniforms) if uniforms else df).groupBy(*group).agg(*aggs)
 
 
 @dataclass(frozen=True)

@@ -16,18 +16,16 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, *, row_key: bool = False) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``.
 
-    With ``row_key=True`` a column ``_row_key`` is added that identifies each stored row by its file
-    and position in that file (Parquet's ``_metadata.row_index``). It is unique even for rows that
-    are identical in every column, does not depend on how the scan is split into partitions, and
-    costs no shuffle; keyed sampling and splitting use it so that exact repeats are drawn
-    independently.
+    With ``row_key=True`` a struct column ``_row_key`` is added that identifies each stored row by
+    its file path and position in that file (Parquet's ``_metadata.row_index``). It is unique even
+    for rows that are identical in every column, does not depend on how the scan is split into
+    partitions, and costs no shuffle; keyed sampling and splitting use it so that exact repeats are
+    drawn independently.
     """
     df = spark.read.parquet(table_path(data_dir, name))
     if row_key:
-        df = df.withColumn(
-            ROW_KEY,
-            F.concat_ws("#", F.col("_metadata.file_name"), F.col("_metadata.row_index").cast("string")),
-        )
+        df = df.withColumn(ROW_KEY, F.struct(F.col("_metadata.file_path").alias("file"),
+                                             F.col("_metadata.row_index").alias("row")))
     return df
 
 
