@@ -37,3 +37,9 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return job_dir(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}") if parts else job_dir(
         spark, uuid.uuid4().hex[:12]
     )
+
+
+def checkpoint(df):
+    """``df.checkpoint()`` into the session's shared checkpoint folder (created locally if unset)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
