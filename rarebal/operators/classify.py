@@ -85,7 +85,7 @@ def fit_decision_tree(weighted: DataFrame, *, max_depth: int = 5, max_bins: int
 
 
 def fit_random_forest(weighted: DataFrame, *, num_trees: int = 10, max_depth: int = 5,
-                      max_bins: int = 32, seed: int = 11, parallelism: int = 4, **params) -> BaggedForest:
+                      max_bins: int = 32, seed: int = 11, parallelism: int = 10, **params) -> BaggedForest:
     """Random forest of ``num_trees`` Gini trees of depth at most ``max_depth``, each grown on its
     bootstrap weights (``_boot<t>`` of :func:`aggregate_training_rows`) and considering about
     sqrt(slot count) candidate slots at each split.
