@@ -87,10 +87,15 @@ def start_ingest_new_files(source: DataFrame, folder: str, checkpoint: str) -> S
     return start_clean_typed(source, folder, checkpoint, clean=False, available_now=True)
 
 
-def start_remove_repeats(source: DataFrame, folder: str, checkpoint: str, *, delay: str = "1 day",
+def start_remove_repeats(source: DataFrame, folder: str, checkpoint: str, *, delay: str = "7 days",
                          available_now: bool = True) -> StreamingQuery:
     """Forward each landed line once. Repeated writes of a line share source_file, line_no and
-    ingested_at; files land in ingested_at order, so a watermark on ingested_at bounds the state."""
+    ingested_at, and files land in ingested_at order, so a watermark on ingested_at bounds the state.
+
+    Spark treats a row whose ingested_at is more than ``delay`` behind the latest row of earlier
+    micro-batches as late and drops it; ``delay`` must therefore cover how far out of landing order
+    files can arrive.
+    """
     distinct = (source.withWatermark("ingested_at", delay)
                 .dropDuplicates(["source_file", "line_no", "ingested_at"]))
     writer = (distinct.writeStream.format("parquet").outputMode("append")
