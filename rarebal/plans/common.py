@@ -34,6 +34,15 @@ LANDING_ORDER: tuple[str, ...] = ("ingested_at", "source_file", "line_no")
 
 LABEL = "_label"
 
+# Names the job modules take from here, including the column sets and row-key helpers re-exported
+# from the operators and sources.
+__all__ = [
+    "CATEGORICAL", "NUMERIC", "INTAKE_TYPES", "ROW_KEY", "drop_row_key", "INTAKE", "FACILITIES", "REQUESTS",
+    "EMBEDDINGS", "INTAKE_TEXT_TYPES", "INTAKE_TYPED_TYPES", "PROFILED", "LANDING_ORDER", "LABEL",
+    "SEED_OVER", "SEED_UNDER", "SEED_SPLIT", "SEED_FOREST", "intake", "clean", "cleaned", "stroke_label",
+    "labelled", "intake_columns",
+]
+
 # Seeds of the random steps; each step has its own so that draws are independent.
 SEED_OVER = "over"
 SEED_UNDER = "under"
