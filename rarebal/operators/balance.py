@@ -138,3 +138,24 @@ def undersample_random(df: DataFrame, label: str | Column, key: Sequence[str | C
 def poisson_tolerance(mean: float) -> float:
     """Half-width of the band a Poisson total with this mean stays in (5 standard deviations + 5)."""
     return 5.0 * math.sqrt(mean) + 5.0
+
+
+STRATEGIES = ("oversample", "replicate", "undersample", "undersample_without_replacement")
+
+
+def rebalance(df: DataFrame, label: str | Column, key: Sequence[str | Column], seed: str,
+              strategy: str = "oversample", *, majority: int = 0, minority: int = 1,
+              keep_copy_index: bool = False) -> DataFrame:
+    """Rebalance a binary label by one of :data:`STRATEGIES`, after one aggregate for the class
+    sizes. Rows whose label is neither class are left out."""
+    sizes = class_sizes(df, label, majority, minority)
+    common = dict(majority=majority, minority=minority, sizes=sizes, keep_copy_index=keep_copy_index)
+    if strategy == "oversample":
+        return oversample_random(df, label, key, seed, **common)
+    if strategy == "replicate":
+        return oversample_replicate(df, label, **common)
+    if strategy == "undersample":
+        return undersample_random(df, label, key, seed, **common)
+    if strategy == "undersample_without_replacement":
+        return undersample_random(df, label, key, seed, replace=False, **common)
+    raise ValueError(f"unknown strategy {strategy!r}; choose one of {STRATEGIES}")

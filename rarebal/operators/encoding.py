@@ -149,3 +149,19 @@ def load_encoding(spark, path: str) -> CategoryEncoding:
     levels = {c: tuple(v for _, v in sorted((r["level_index"], r["value"]) for r in rows
                                             if r["column_name"] == c)) for c in columns}
     return CategoryEncoding(tuple(columns), levels)
+
+
+def assemble_features(df: DataFrame, enc: CategoryEncoding, categorical: Sequence[str],
+                      numeric: Sequence[Column] = (), output: str = "features") -> DataFrame:
+    """Add ``output``: the ``numeric`` values (as doubles) followed by the one-hot blocks of
+    ``categorical``, in order; NULL when a number is NULL or NaN. Blocks and numbers are computed
+    once in a first projection that the concatenation reads."""
+    blocks = [f"_block_{i}" for i in range(len(categorical))]
+    nums = [f"_num_{i}" for i in range(len(numeric))]
+    staged = df.withColumns({**{b: enc.block(c) for b, c in zip(blocks, categorical)},
+                             **{n: v.cast("double") for n, v in zip(nums, numeric)}})
+    parts = ([F.array(*[F.col(n) for n in nums])] if nums else []) + [F.col(b) for b in blocks]
+    complete = F.lit(True)
+    for n in nums:
+        complete = complete & F.col(n).isNotNull() & ~F.isnan(F.col(n))
+    return staged.withColumn(output, F.when(complete, F.concat(*parts))).drop(*blocks, *nums)

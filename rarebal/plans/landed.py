@@ -51,3 +51,21 @@ def type_exports_in_place(spark: SparkSession, folder: str, report: str, *,
     replace_table(spark, folder, typed, lambda df, path: write_parquet(df, path),
                   fail_after_write=fail_after_write)
     return read_parquet(spark, folder)
+
+
+def normalize_types(spark: SparkSession, source: str, target: str, types: dict[str, str],
+                    report: str | None = None) -> DataFrame:
+    """Read a CSV folder as text, convert the named columns by the landed-cell rules, optionally
+    report the resulting schema, and store the typed table as Parquet at ``target``. When
+    ``target`` is ``source`` the folder is replaced only after the typed table has been written."""
+
+    def typed() -> DataFrame:
+        return cast_columns(csv_io.read_csv_strings(spark, source), types)
+
+    if report is not None:
+        write_parquet(profile.schema_profile(typed()), report)
+    if target.rstrip("/") == source.rstrip("/"):
+        replace_table(spark, target, typed, lambda df, path: write_parquet(df, path))
+    else:
+        write_parquet(typed(), target)
+    return read_parquet(spark, target)
