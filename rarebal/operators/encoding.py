@@ -126,7 +126,8 @@ def unseen_levels(fitting: DataFrame, applied: DataFrame, columns: Sequence[str]
     """column_name, value, request_count: values of ``applied`` that no fitting row holds in the same
     column (exact comparison; NULL is a value)."""
     seen = unpivot_pairs(fitting, columns).distinct()
-    seen = maybe_broadcast(seen.select(F.col("column_name").alias("_c"), F.col("value").alias("_v")))
+    seen = maybe_broadcast(seen.select(F.col("column_name").alias("_c"), F.col("value").alias("_v")),
+                           materialize=True)
     counted = unpivot_pairs(applied, columns).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("request_count"))
     cond = (counted["column_name"] == seen["_c"]) & counted["value"].eqNullSafe(seen["_v"])

@@ -15,8 +15,18 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def maybe_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(dim)`` if it has at most ``limit`` rows, else ``dim`` unchanged."""
+def maybe_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT, *,
+                    materialize: bool = False) -> DataFrame:
+    """``broadcast(dim)`` if it has at most ``limit`` rows, else ``dim`` unchanged.
+
+    With ``materialize`` the dimension is first checkpointed to the shared folder, for dimensions
+    derived from a large table (distinct levels, scored combinations): the size check and the join
+    then read the small stored result instead of each recomputing it from the large input.
+    """
+    if materialize:
+        from rarebal.workspace import checkpoint
+
+        dim = checkpoint(dim)
     n = dim.limit(limit + 1).count()
     return F.broadcast(dim) if n <= limit else dim
 
