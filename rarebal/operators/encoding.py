@@ -141,7 +141,7 @@ def save_encoding(spark, enc: CategoryEncoding, path: str) -> None:
         for i, v in enumerate(enc.levels[c]):
             rows.append((c, pos, v, float(i)))
     schema = "column_name string, position int, value string, level_index double"
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("errorifexists").parquet(path)
 
 
 def load_encoding(spark, path: str) -> CategoryEncoding:

@@ -7,8 +7,9 @@ no row twice and skipping none:
 * running counts keep their totals in the streaming state store and rewrite a small result table
   after each micro-batch;
 * row outputs go to Spark's file sink, whose commit log makes each micro-batch appear exactly once;
-* per-batch outputs written from ``foreachBatch`` are keyed by batch id and overwrite that batch's
-  folder, so a batch replayed after a crash replaces its own earlier attempt.
+* per-batch outputs written from ``foreachBatch`` are appended with their batch id; a batch replayed
+  after a crash appends the same rows again, and readers resolve such repeats, so no job ever
+  deletes or overwrites what it was given.
 
 Each ``start_*`` function returns the running ``StreamingQuery``; pass ``available_now=True`` to
 process what has landed and stop (a scheduled incremental load).
@@ -42,18 +43,28 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
-def _overwrite_result(path: str) -> Callable[[DataFrame, int], None]:
+def _append_snapshot(path: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink: append the batch's complete result with its batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
     return write
 
 
+def read_running_result(spark: SparkSession, path: str) -> DataFrame:
+    """The latest snapshot written by a running-count stream. A replayed batch appends an identical
+    copy of its snapshot, which ``distinct`` removes."""
+    snapshots = spark.read.parquet(path)
+    latest = snapshots.agg(F.max("batch_id").alias("_latest"))
+    return (snapshots.join(F.broadcast(latest), snapshots["batch_id"] == latest["_latest"])
+            .drop("batch_id", "_latest").distinct())
+
+
 def start_missing_counts(source: DataFrame, result: str, checkpoint: str, *,
                          available_now: bool = True) -> StreamingQuery:
     """Running counts of missing bmi and smoking status over every landed row."""
     counts = profile.missing_counts(source, ("bmi", "smoking_status"))
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(_overwrite_result(result)))
+              .foreachBatch(_append_snapshot(result)))
     return _trigger(writer, available_now).start()
 
 
@@ -63,7 +74,7 @@ def start_class_counts(source: DataFrame, result: str, checkpoint: str, *,
     cleaned = drop_marker_rows(source, "smoking_status", "Unknown")
     counts = cleaned.groupBy(label_as_int("stroke").alias("stroke")).agg(F.count(F.lit(1)).alias("count"))
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(_overwrite_result(result)))
+              .foreachBatch(_append_snapshot(result)))
     return _trigger(writer, available_now).start()
 
 
@@ -107,15 +118,15 @@ def start_latest_per_id(source: DataFrame, table: str, checkpoint: str, *,
                         available_now: bool = True) -> StreamingQuery:
     """Merge each micro-batch's latest version of every record into a merge-on-read table.
 
-    Each batch writes only its own winners (one row per id) to ``<table>/batch_id=<n>``, replacing
-    an earlier attempt of the same batch; :func:`read_latest_per_id` resolves every id to its
-    latest version at read time. Writes cost the batch, not the table.
+    Each batch appends only its own winners (one row per id) to ``<table>/batch_id=<n>``; a replayed
+    batch appends the same rows again. :func:`read_latest_per_id` resolves every id to its latest
+    version at read time, which also absorbs such repeats. Writes cost the batch, not the table.
     """
     columns = source.columns
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         winners = dedup.latest_per_key(batch, "id", list(LANDING_ORDER)).select(*columns)
-        winners.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        winners.write.mode("append").parquet(f"{table}/batch_id={batch_id}")
 
     writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _trigger(writer, available_now).start()
@@ -129,7 +140,7 @@ def read_latest_per_id(spark: SparkSession, table: str) -> DataFrame:
 
 def save_scoring_model(model, enc: encoding.CategoryEncoding, folder: str, spark: SparkSession) -> None:
     """Store a fitted logistic model and its category levels for a scoring stream."""
-    model.write().overwrite().save(f"{folder}/model")
+    model.write().save(f"{folder}/model")
     encoding.save_encoding(spark, enc, f"{folder}/levels")
 
 
