@@ -1,0 +1 @@
+"""Column expressions: the missing-cell rule, text-to-number rules, keyed randomness, array helpers."""

@@ -1,0 +1,2 @@
+"""DataFrame operators: profiling, cleaning, rebalancing, splits, dedup, validation, joins, encoding,
+classifiers and PCA."""

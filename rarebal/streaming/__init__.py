@@ -1,0 +1 @@
+"""Structured Streaming jobs over landed export files, with checkpoints for restarts."""
