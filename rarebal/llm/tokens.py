@@ -10,14 +10,15 @@ import functools
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words that a task remembers before it starts afresh, about 100 MB.
-REMEMBERED_WORDS = 400_000
+#: Words that a task remembers before it starts afresh, about 250 MB.
+REMEMBERED_WORDS = 1_000_000
 #: Texts are encoded and sent on in slices of about this many characters.
 SLICE_CHARS = 4_000_000
 
@@ -25,6 +26,11 @@ SLICE_CHARS = 4_000_000
 _WHITE = r"\t-\r \x85\xa0  -     　"
 _CHUNK = re.compile(rf" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 
+# Byte-level vocabularies write each byte as one visible character: printable Latin-1 as itself, the
+# others, in order, from U+0100 on.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_SYMBOLS = {byte: 0x100 + n for n, byte in enumerate(b for b in range(0x100) if b not in _VISIBLE)}
+
 
 class _NotAlone(Exception):
     """A piece between two spaces that touches more white space."""
@@ -74,12 +80,30 @@ class TextEncoder:
         self.drops_spaces = (
             steps[0].get("type") == "Split" and steps[0]["behavior"] == "Removed" and steps[0]["invert"]
         )
-        self.words = _Words(lambda word: self._ids(" " + word if self.keeps_spaces else word), self.keeps_spaces)
-        self.chunks = _Words(self._ids, False)
+        normalizers = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])]
+        self.lowers = normalizers == ["NFC", "Replace", "Lowercase"]
+        before = " " if self.keeps_spaces else ""
+        self.words = _Words(lambda word: self._chunk_ids(before + word), self.keeps_spaces)
+        self.chunks = _Words(self._chunk_ids, False)
+
+    def _chunk_ids(self, chunk: str) -> bytes:
+        """Ids of a stretch of text that the pre-tokenizer cuts off on both sides.
+
+        Letters, and full stops and commas after them, are one piece each to either pre-tokenizer, so
+        plain words of Latin-1 letters go to the vocabulary's model without the steps before it.
+        """
+        front = chunk.rstrip(".,")
+        letters = front.removeprefix(" ")
+        if letters.isalpha() and (letters.isascii() or max(letters) < "\u0100") and (self.keeps_spaces or self.lowers):
+            piece = front if self.keeps_spaces else letters.lower()
+            pieces = [piece.encode().decode("latin-1").translate(_SYMBOLS), chunk[len(front) :]]
+            return array("I", [t.id for p in pieces if p for t in self.tokenizer.model.tokenize(p)]).tobytes()
+        parts = _CHUNK.findall(chunk)
+        return self._ids(chunk) if len(parts) < 2 else b"".join(map(self.chunks.__getitem__, parts))
 
     def _ids(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return b"".join(i.to_bytes(4, "little") for i in ids)
+        return array("I", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
