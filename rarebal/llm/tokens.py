@@ -7,9 +7,11 @@ library for new ones only. The memory is bounded; the ids are those of encoding
 from __future__ import annotations
 
 import functools
+import gc
 import json
 import os
 import re
+import string
 from array import array
 from collections.abc import Callable, Iterator
 
@@ -17,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words that a task remembers before it starts afresh, about 250 MB.
-REMEMBERED_WORDS = 1_000_000
+#: Words that a task remembers, in about 200 MB.
+REMEMBERED_WORDS = 800_000
 #: Texts are encoded and sent on in slices of about this many characters.
 SLICE_CHARS = 4_000_000
 
@@ -29,7 +31,9 @@ _CHUNK = re.compile(rf" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 # Byte-level vocabularies write each byte as one visible character: printable Latin-1 as itself, the
 # others, in order, from U+0100 on.
 _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-_SYMBOLS = {byte: 0x100 + n for n, byte in enumerate(b for b in range(0x100) if b not in _VISIBLE)}
+_SYMBOLS = {byte: chr(0x100 + n) for n, byte in enumerate(b for b in range(0x100) if b not in _VISIBLE)}
+
+_MARKS = string.punctuation.replace("'", "")
 
 
 class _NotAlone(Exception):
@@ -37,17 +41,25 @@ class _NotAlone(Exception):
 
 
 class _Words(dict):
-    """Ids, as little-endian unsigned 32-bit integers, by word."""
+    """Ids, as little-endian unsigned 32-bit integers, by word.
+
+    When half of the room is taken, the words so far become the older half; those that come up again
+    move back, and the rest are forgotten at the next turn.
+    """
 
     def __init__(self, encode: Callable[[str], bytes], check: bool):
-        self.encode, self.check = encode, check
+        self.encode, self.check, self.older = encode, check, {}
 
     def __missing__(self, word: str) -> bytes:
-        if self.check and (not word or word[0].isspace() or word[-1].isspace()):
-            raise _NotAlone
-        if len(self) >= REMEMBERED_WORDS:
+        ids = self.older.get(word)
+        if ids is None:
+            if self.check and (not word or word[0].isspace() or word[-1].isspace()):
+                raise _NotAlone
+            ids = self.encode(word)
+        if len(self) >= REMEMBERED_WORDS // 2:
+            self.older = dict(self)
             self.clear()
-        ids = self[word] = self.encode(word)
+        self[word] = ids
         return ids
 
 
@@ -81,26 +93,37 @@ class TextEncoder:
             steps[0].get("type") == "Split" and steps[0]["behavior"] == "Removed" and steps[0]["invert"]
         )
         normalizers = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])]
-        self.lowers = normalizers == ["NFC", "Replace", "Lowercase"]
+        self.plain_words = self.keeps_spaces or normalizers == ["NFC", "Replace", "Lowercase"]
+        self.model = self.tokenizer.model
         before = " " if self.keeps_spaces else ""
         self.words = _Words(lambda word: self._chunk_ids(before + word), self.keeps_spaces)
         self.chunks = _Words(self._chunk_ids, False)
+        self.marks = _Words(self._model_ids, False)
 
     def _chunk_ids(self, chunk: str) -> bytes:
         """Ids of a stretch of text that the pre-tokenizer cuts off on both sides.
 
-        Letters, and full stops and commas after them, are one piece each to either pre-tokenizer, so
-        plain words of Latin-1 letters go to the vocabulary's model without the steps before it.
+        Letters, and ASCII marks after them, are one piece each to either pre-tokenizer. So a word shares
+        its letters' ids with the same word before other marks, and plain words of Latin-1 letters go to
+        the vocabulary's model without the steps before it.
         """
-        front = chunk.rstrip(".,")
-        letters = front.removeprefix(" ")
-        if letters.isalpha() and (letters.isascii() or max(letters) < "\u0100") and (self.keeps_spaces or self.lowers):
+        front = chunk.rstrip(_MARKS)
+        letters = front[1:] if front[:1] == " " else front
+        if self.plain_words and letters.isalpha() and (letters.isascii() or max(letters) < "\u0100"):
             piece = front if self.keeps_spaces else letters.lower()
-            pieces = [piece.encode().decode("latin-1").translate(_SYMBOLS), chunk[len(front) :]]
-            return array("I", [t.id for p in pieces if p for t in self.tokenizer.model.tokenize(p)]).tobytes()
+            if piece != chunk:
+                known = self.chunks if piece == letters and self.keeps_spaces else self.words
+                ids = known[letters if self.keeps_spaces else piece]
+                return ids + self.marks[chunk[len(front) :]] if len(front) < len(chunk) else ids
+            if piece.isascii():
+                return self._model_ids(piece.replace(" ", _SYMBOLS[ord(" ")]))
+            return self._model_ids(piece.encode().decode("latin-1").translate(_SYMBOLS))
         parts = _CHUNK.findall(chunk)
         return self._ids(chunk) if len(parts) < 2 else b"".join(map(self.chunks.__getitem__, parts))
 
+    def _model_ids(self, symbols: str) -> bytes:
+        return array("I", [t.id for t in self.model.tokenize(symbols)]).tobytes()
+
     def _ids(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return array("I", ids).tobytes()
@@ -127,6 +150,28 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+def encode_batches(
+    batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int
+) -> Iterator[tuple[pa.Array, pa.BinaryArray]]:
+    """Ids and encoded texts of record batches with these two columns, in slices of bounded size."""
+    encoder, end = text_encoder(tokenizer_file), end_id.to_bytes(4, "little")
+    for batch in batches:
+        ids, texts = batch.columns
+        first, chars, encoded = 0, 0, []
+        for at, text in enumerate(texts):
+            text = text.as_py() or ""
+            # Encoding leaves no reference cycles, and each full collection would walk all known words.
+            gc.disable()
+            try:
+                encoded.append(encoder.encode(text) + end)
+            finally:
+                gc.enable()
+            chars += len(text)
+            if chars >= SLICE_CHARS or at == len(texts) - 1:
+                yield ids.slice(first, len(encoded)), pa.array(encoded, pa.binary())
+                first, chars, encoded = at + 1, 0, []
+
+
 def encode_texts(
     docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -135,22 +180,10 @@ def encode_texts(
     Keeps the order of rows within partitions. NULL and empty texts hold `end_id` alone. Other
     columns are ignored, whatever their names. The tokenizer file must exist on every executor.
     """
-    end = end_id.to_bytes(4, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer_file)
-        for batch in batches:
-            ids, texts = batch.columns
-            first, chars, encoded = 0, 0, []
-            for at, text in enumerate(texts):
-                text = text.as_py() or ""
-                encoded.append(encoder.encode(text) + end)
-                chars += len(text)
-                if chars >= SLICE_CHARS or at == len(texts) - 1:
-                    yield pa.RecordBatch.from_arrays(
-                        [ids.slice(first, len(encoded)), pa.array(encoded, pa.binary())], [id_col, "ids"]
-                    )
-                    first, chars, encoded = at + 1, 0, []
+        for ids, encoded in encode_batches(batches, tokenizer_file, end_id):
+            yield pa.RecordBatch.from_arrays([ids, encoded], [id_col, "ids"])
 
     picked = docs.select(F.col(id_col), F.col(text_col))
     id_type = picked.schema[id_col].dataType.simpleString()

@@ -25,7 +25,7 @@ def test_ids_equal_those_of_the_whole_text(tokenizer_dir, name):
     rng = random.Random(3)
     bits = [" ", " ", " ", "  ", "\n", "\t", "\x1c", "\x85", " ", "word", "Don't", "'s", "12", "Ä", "é", "́",
             "😀", "...", "<|endoftext|>", "ΣΑΣ", "ſt", "\x00", "Größe,", "ÀÉ.",
-            "naïve..", "ªµ", ",", "The", "of.,"]
+            "naïve..", "ªµ", ",", "The", "of.,", "$$$", "!!", "|", "A"]
     texts = ["", " ", "\n", *("".join(rng.choices(bits, k=rng.randint(1, 15))) for _ in range(3000))]
     for text in texts:
         expected = library.encode(text, add_special_tokens=False).ids
