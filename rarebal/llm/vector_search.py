@@ -24,9 +24,11 @@ from rarebal.workspace import checkpoint
 
 #: Vectors from which the tree is fitted, about this many at most.
 SAMPLE = 20_000
-#: Branches of a node. The tree has as many levels as leaves of about LEAF_ROWS vectors need.
-BRANCHES = 8
-LEAF_ROWS = 800
+#: Branches of a node. The tree has as many levels as leaves of about LEAF_ROWS vectors need, at least
+#: two. Each leaf that a query opens sends back as many candidates as the query wants neighbours, so
+#: leaves of some thousand vectors keep these few beside the comparisons.
+BRANCHES = 4
+LEAF_ROWS = 3000
 #: A node needs this many vectors of the sample to be split.
 SMALLEST_SPLIT = 4 * BRANCHES
 #: Sampled vectors that calibrate the number of visits, and the share of true neighbours to be seen.
@@ -133,7 +135,7 @@ class Tree:
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
-    return np.array(vectors.tolist(), np.float64)
+    return np.stack(vectors).astype(np.float64)
 
 
 def _per_leaf(values: np.ndarray) -> Column:
@@ -161,7 +163,7 @@ class VectorIndex:
             return
         drawn = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(1_000_000)) < min(1.0, SAMPLE / n) * 1_000_000
         sample = self.rows.where(drawn).toPandas().sort_values("vec_id")
-        levels = max(1, round(np.log(n / LEAF_ROWS) / np.log(BRANCHES)))
+        levels = max(2, round(np.log(n / LEAF_ROWS) / np.log(BRANCHES)))
         vectors = _matrix(sample["vector"]) if len(sample) else np.zeros((0, self.width))
         self.tree = self.spark.sparkContext.broadcast(Tree(vectors, float(np.sqrt(longest)) * (1 + 1e-9), levels))
         tree = self.tree
