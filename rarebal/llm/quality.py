@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 #: Labelled documents that vote, and from which the axes are fitted, about this many at most.
 MAX_LABELLED = 4000
-TERMS = 2048
+TERMS = 512
 AXES = 32
 NEIGHBOURS = 15
 #: Votes weigh the cosine to this power, so close neighbours outvote distant ones.
@@ -121,7 +121,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABE
     )
     if rows.empty:
         return None
-    return QualityModel.fit(np.array(rows["shares"].tolist(), float), rows["label"].to_numpy(float))
+    return QualityModel.fit(np.stack(rows["shares"]), rows["label"].to_numpy(float))
 
 
 def quality_score(spark: SparkSession, model: QualityModel | None, text: Column | str) -> Column:
