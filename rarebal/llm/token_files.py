@@ -18,33 +18,31 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rarebal.llm.tokens import encode_texts, tokenizer_path
+from rarebal.llm.tokens import encode_batches, tokenizer_path
 from rarebal.workspace import fresh_dir
 
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 
 
-def _as_lists(encoded: DataFrame) -> DataFrame:
-    """Ids as lists, with their number and the number of ids before them in the partition."""
+def _token_lists(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+    """Each document's ids as a list, with their number and the number of ids before them in the partition."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
-        for batch in batches:
-            doc_ids, blobs = batch.columns
-            # The blobs of a batch lie one after another in memory, so their bytes are the list items.
-            ends = np.frombuffer(blobs.buffers()[1], np.int32)[blobs.offset : blobs.offset + len(blobs) + 1]
-            data = blobs.buffers()[2]
-            items = pa.Array.from_buffers(pa.int32(), int(ends[-1]) // 4, [None, data])
-            counts = np.diff(ends).astype(np.int64) // 4
+        for doc_ids, blobs in encode_batches(batches, tokenizer_file, end_id):
+            # The encoded texts lie one after another in memory, so their bytes are the list items.
+            ends = np.frombuffer(blobs.buffers()[1], np.int32)[: len(blobs) + 1] // 4
+            items = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, blobs.buffers()[2]])
+            counts = np.diff(ends).astype(np.int64)
             first = before + np.cumsum(counts) - counts
             before += int(counts.sum())
-            lists = pa.ListArray.from_arrays(pa.array(ends // 4, pa.int32()), items)
             yield pa.RecordBatch.from_arrays(
-                [doc_ids, pa.array(first), pa.array(counts), lists], ["doc_id", "start_in_file", "n_tokens", "ids"]
+                [doc_ids, pa.array(first), pa.array(counts), pa.ListArray.from_arrays(pa.array(ends), items)],
+                ["doc_id", "start_in_file", "n_tokens", "ids"],
             )
 
-    return encoded.mapInArrow(convert, "doc_id long, start_in_file long, n_tokens long, ids array<int>")
+    return docs.mapInArrow(convert, "doc_id long, start_in_file long, n_tokens long, ids array<int>")
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> None:
@@ -58,7 +56,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
-    writer = _as_lists(encode_texts(ordered, tokenizer_file, end_id)).write.mode("error")
+    writer = _token_lists(ordered, tokenizer_file, end_id).write.mode("error")
     writer.options(
         **{
             "compression": "zstd",
@@ -84,7 +82,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     starts = files.select("file", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("file_start"))
-    return rows.join(starts, "file").select(
+    # The driver holds the list of files anyway, so one small row for each fits every executor.
+    return rows.join(F.broadcast(starts), "file").select(
         "doc_id", (F.col("file_start") + F.col("start_in_file")).alias("start"), "n_tokens", "ids"
     )
 
