@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 
 def one_hot(index: Column, slots: int) -> Column:
-    """``slots`` doubles, 1.0 at position ``index`` and 0.0 elsewhere; NULL or out-of-range index
-    gives all zeros (the dropped last level and unseen values)."""
-    return F.array(*[F.when(index == F.lit(float(i)), F.lit(1.0)).otherwise(F.lit(0.0))
-                     for i in range(slots)]) if slots else F.array().cast("array<double>")
+    """``slots`` doubles, 1.0 at position ``index`` and 0.0 elsewhere; a NULL or out-of-range index
+    gives all zeros (the dropped last level and unseen values). The expression has the same size
+    for any number of slots, and evaluates ``index`` once."""
+
+    def block(i: Column) -> Column:
+        hot = F.concat(F.array_repeat(F.lit(0.0), i), F.array(F.lit(1.0)), F.array_repeat(F.lit(0.0), F.lit(slots - 1) - i))
+        return F.when((i >= 0) & (i < slots), hot).otherwise(F.array_repeat(F.lit(0.0), F.lit(slots)))
+
+    return F.get(F.transform(F.array(index.cast("int")), block), F.lit(0))
 
 
 def dot(values: Column, weights: Sequence[float]) -> Column:

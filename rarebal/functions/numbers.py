@@ -1,6 +1,8 @@
 """Text-to-number rules for landed cells.
 
-* Surrounding blanks are ignored.
+* Surrounding white space is ignored.
+* A number is an optional sign, decimal digits with an optional point, and an optional exponent.
+  Java's own forms, such as ``45d`` or ``Infinity``, are not numbers here.
 * Integer columns: a decimal number is truncated toward zero (``'67.0'`` is 67, ``'-1.75'`` is -1);
   text that is not a number, NULL, ``''``, NaN and values outside the 32-bit range give NULL.
 * Double columns: ``'NaN'`` gives NaN; any other non-number gives NULL.
@@ -19,9 +21,21 @@ def _col(column: str | Column) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+# White space that landed cells may carry around their value.
+BLANKS = " \t\n\r\x0b\x0c"
+
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def stripped(column: str | Column) -> Column:
+    """The cell without surrounding white space."""
+    return F.btrim(_col(column).cast("string"), F.lit(BLANKS))
+
+
 def text_to_double(column: str | Column) -> Column:
     """Double from text; NaN stays NaN, anything unparseable is NULL."""
-    return F.trim(_col(column)).try_cast("double")
+    c = stripped(column)
+    return F.when(c.rlike(_NUMBER) | (F.lower(c) == "nan"), c.try_cast("double"))
 
 
 def text_to_int(column: str | Column) -> Column:
@@ -32,9 +46,8 @@ def text_to_int(column: str | Column) -> Column:
 
 def text_to_bigint(column: str | Column) -> Column:
     """Bigint from text: integers exactly, decimals truncated toward zero."""
-    c = F.trim(_col(column))
-    d = c.try_cast("double")
-    return F.coalesce(c.try_cast("bigint"), F.when(~F.isnan(d), d.try_cast("bigint")))
+    d = text_to_double(column)
+    return F.coalesce(stripped(column).try_cast("bigint"), F.when(~F.isnan(d), d.try_cast("bigint")))
 
 
 def convert(column: str | Column, type_name: str) -> Column:
@@ -46,7 +59,7 @@ def convert(column: str | Column, type_name: str) -> Column:
     if type_name in ("double", "float"):
         return text_to_double(column)
     if type_name == "timestamp":
-        return F.trim(_col(column)).try_cast("timestamp")
+        return stripped(column).try_cast("timestamp")
     if type_name == "string":
         return _col(column).cast("string")
     raise ValueError(f"unsupported target type {type_name!r}")

@@ -8,14 +8,13 @@ does not depend on partitioning.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rarebal.functions.keyed_random import keyed_uniform, poisson_draw
+from rarebal.functions.keyed_random import keyed_uniform, poisson_copies
 
 COPY = "_copy"
 
@@ -72,26 +71,14 @@ def _check(sizes: ClassSizes, need_ratio: bool) -> None:
             f"majority class ({sizes.majority} rows), so the truncated ratio is 0")
 
 
-UNIFORM = "_u"
-
-
 def _with_copies(df: DataFrame, label: Column, copies_minority: Column, copies_majority: Column,
-                 majority: int, minority: int, keep_copy_index: bool,
-                 uniform: Column | None = None) -> DataFrame:
-    """Emit each row of the two classes as many times as its copy count says.
-
-    A keyed ``uniform`` is computed once per row as its own column: the draw's comparison tree
-    reads it many times, and conditional branches are not shared by common-subexpression
-    elimination.
-    """
-    cols = [F.col(c) for c in df.columns]
-    rows = df.where(label.isin(majority, minority))
-    if uniform is not None:
-        rows = rows.withColumn(UNIFORM, uniform)
+                 majority: int, minority: int, keep_copy_index: bool) -> DataFrame:
+    """Emit each row of the two classes as many times as its copy count says."""
     copies = (F.when(label == F.lit(minority), copies_minority)
               .when(label == F.lit(majority), copies_majority))
-    exploded = rows.select(
-        *cols, F.posexplode(F.array_repeat(F.lit(0), F.coalesce(copies, F.lit(0)))).alias(COPY, "_unused"))
+    exploded = df.where(label.isin(majority, minority)).select(
+        *[F.col(c) for c in df.columns],
+        F.posexplode(F.array_repeat(F.lit(0), F.coalesce(copies, F.lit(0)))).alias(COPY, "_unused"))
     exploded = exploded.drop("_unused")
     return exploded if keep_copy_index else exploded.drop(COPY)
 
@@ -112,10 +99,8 @@ def oversample_random(df: DataFrame, label: str | Column, key: Sequence[str | Co
     the distribution of ``sample(withReplacement=True, fraction=n0/n1)``, drawn from the row key."""
     sizes = sizes or class_sizes(df, label, majority, minority)
     _check(sizes, need_ratio=False)
-    lam = sizes.majority / sizes.minority
-    draw = poisson_draw(F.col(UNIFORM), lam)
-    return _with_copies(df, _c(label), draw, F.lit(1), majority, minority, keep_copy_index,
-                        keyed_uniform(seed, *key))
+    draw = poisson_copies(seed, key, sizes.majority / sizes.minority)
+    return _with_copies(df, _c(label), draw, F.lit(1), majority, minority, keep_copy_index)
 
 
 def undersample_random(df: DataFrame, label: str | Column, key: Sequence[str | Column], seed: str, *,
@@ -129,15 +114,8 @@ def undersample_random(df: DataFrame, label: str | Column, key: Sequence[str | C
     sizes = sizes or class_sizes(df, label, majority, minority)
     _check(sizes, need_ratio=True)
     rate = 1.0 / (sizes.majority // sizes.minority)
-    u = F.col(UNIFORM)
-    draw = poisson_draw(u, rate) if replace else F.when(u < F.lit(rate), F.lit(1)).otherwise(F.lit(0))
-    return _with_copies(df, _c(label), F.lit(1), draw, majority, minority, keep_copy_index,
-                        keyed_uniform(seed, *key))
-
-
-def poisson_tolerance(mean: float) -> float:
-    """Half-width of the band a Poisson total with this mean stays in (5 standard deviations + 5)."""
-    return 5.0 * math.sqrt(mean) + 5.0
+    draw = poisson_copies(seed, key, rate) if replace else (keyed_uniform(seed, *key) < F.lit(rate)).cast("int")
+    return _with_copies(df, _c(label), F.lit(1), draw, majority, minority, keep_copy_index)
 
 
 STRATEGIES = ("oversample", "replicate", "undersample", "undersample_without_replacement")

@@ -27,12 +27,6 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
     return best.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns])
 
 
-def drop_repeated_lines(df: DataFrame, line_key: Sequence[str] = ("source_file", "line_no")) -> DataFrame:
-    """Keep one row per landed line. Rows sharing ``line_key`` are exact copies of one line, so
-    grouping on the line key alone (not every column) removes exactly the loader's repeats."""
-    return df.dropDuplicates(list(line_key))
-
-
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Rows equal in every column (NULL equal to NULL) collapse to one."""
     return df.dropDuplicates()

@@ -8,11 +8,9 @@ treat NULL as an ordinary level, so the fit is expressed directly:
 
 * **fit** is one pass: the categorical columns are unpivoted to ``(column_name, value)`` pairs and
   counted with partial aggregation, so the shuffle carries one record per level per task. The level
-  list is the only thing collected, and its size is checked first.
-* **apply** is a projection of literal lookups per column; no join, so it stays in code generation
-  and never shuffles the table it encodes. For columns with few levels each value maps straight to
-  its whole one-hot block (one lookup per cell); wider columns map to the index and build the block
-  from it.
+  list is the only thing collected; a row's one-hot block is as long as that list.
+* **apply** is a projection with one constant lookup table per column, so it never joins or shuffles
+  the table it encodes. A value maps to its index, and the one-hot block is built around the index.
 """
 
 from __future__ import annotations
@@ -24,13 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarebal.functions.arrays import one_hot
-from rarebal.operators.joins import maybe_broadcast
-
-# Upper bound on distinct levels per categorical column; beyond it the column is not categorical.
-MAX_LEVELS_PER_COLUMN = 10_000
-
-# Up to this many levels a value maps directly to its literal one-hot block.
-BLOCK_LOOKUP_LEVELS = 64
+from rarebal.operators.joins import stored
 
 
 def unpivot_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -49,6 +41,15 @@ def fit_category_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.withColumn("level_index", (F.row_number().over(order) - 1).cast("double"))
 
 
+def _constant_map(pairs: Sequence[tuple[str, int]]) -> Column:
+    """A map from text to int, written as two constant texts so that the plan stays small."""
+    used = set().union(*(value for value, _ in pairs))
+    mark = next(chr(i) for i in range(1, 0x110000) if chr(i) not in used and not chr(i).isprintable())
+    keys = F.split(F.lit(mark.join(value for value, _ in pairs)), mark, -1)
+    values = F.split(F.lit(",".join(str(i) for _, i in pairs)), ",").cast("array<int>")
+    return F.map_from_arrays(keys, values)
+
+
 @dataclass(frozen=True)
 class CategoryEncoding:
     """Fitted levels per column, in index order (``None`` stands for the NULL level)."""
@@ -63,11 +64,8 @@ class CategoryEncoding:
         """Level index as a double; NULL for a value the fit never saw."""
         c = F.col(column) if source is None else source
         levels = self.levels[column]
-        pairs = []
-        for i, v in enumerate(levels):
-            if v is not None:
-                pairs += [F.lit(v), F.lit(float(i))]
-        lookup = F.try_element_at(F.create_map(*pairs), c) if pairs else F.lit(None).cast("double")
+        known = [(v, i) for i, v in enumerate(levels) if v is not None]
+        lookup = F.try_element_at(_constant_map(known), c) if known else F.lit(None).cast("double")
         null_index = levels.index(None) if None in levels else None
         on_null = F.lit(float(null_index)) if null_index is not None else F.lit(None).cast("double")
         return F.when(c.isNull(), on_null).otherwise(lookup).cast("double")
@@ -78,56 +76,27 @@ class CategoryEncoding:
         if len(levels) < 2:
             raise ValueError(f"column {column!r} has a single level in the fitting rows; "
                              "it cannot be one-hot encoded")
-        slots = self.slots(column)
-        if len(levels) > BLOCK_LOOKUP_LEVELS:
-            return one_hot(self.index(column, source), slots)
-        c = F.col(column) if source is None else source
-
-        def block_of(i: int) -> Column:
-            return F.array(*[F.lit(1.0 if j == i else 0.0) for j in range(slots)])
-
-        zeros = block_of(-1)
-        pairs = []
-        for i, v in enumerate(levels):
-            if v is not None:
-                pairs += [F.lit(v), block_of(i)]
-        lookup = F.try_element_at(F.create_map(*pairs), c) if pairs else zeros
-        on_null = block_of(levels.index(None)) if None in levels else zeros
-        return F.coalesce(F.when(c.isNull(), on_null).otherwise(lookup), zeros)
+        return one_hot(self.index(column, source), self.slots(column))
 
     def features(self, order: Sequence[str] | None = None) -> Column:
         """The blocks concatenated in ``order`` (default: the fitted column order)."""
         return F.concat(*[self.block(c) for c in (order or self.columns)])
 
-    def with_indices(self, df: DataFrame, suffix: str = "_index") -> DataFrame:
-        return df.withColumns({f"{c}{suffix}": self.index(c) for c in self.columns})
-
-    def with_blocks(self, df: DataFrame, suffix: str = "_vec") -> DataFrame:
-        return df.withColumns({f"{c}{suffix}": self.block(c) for c in self.columns})
-
 
-def fit_encoding(df: DataFrame, columns: Sequence[str],
-                 max_levels: int = MAX_LEVELS_PER_COLUMN) -> CategoryEncoding:
+def fit_encoding(df: DataFrame, columns: Sequence[str]) -> CategoryEncoding:
     """Fit the level order of each column (one aggregate; only the level list reaches the driver)."""
-    cap = max_levels * len(columns)
-    rows = (fit_category_levels(df, columns).select("column_name", "value", "level_index")
-            .limit(cap + 1).collect())
     by_col: dict[str, list[tuple[float, str | None]]] = {c: [] for c in columns}
-    for r in rows:
+    for r in fit_category_levels(df, columns).select("column_name", "value", "level_index").collect():
         by_col[r["column_name"]].append((r["level_index"], r["value"]))
-    wide = [c for c, v in by_col.items() if len(v) > max_levels]
-    if wide or len(rows) > cap:
-        raise ValueError(f"column {(wide or list(columns))[0]!r} has more than {max_levels} levels; "
-                         "it is not a categorical column")
-    return CategoryEncoding(tuple(columns), {c: tuple(v for _, v in sorted(by_col[c])) for c in columns})
+    return CategoryEncoding(tuple(columns), {
+        c: tuple(v for _, v in sorted(by_col[c], key=lambda level: level[0])) for c in columns})
 
 
 def unseen_levels(fitting: DataFrame, applied: DataFrame, columns: Sequence[str]) -> DataFrame:
     """column_name, value, request_count: values of ``applied`` that no fitting row holds in the same
     column (exact comparison; NULL is a value)."""
     seen = unpivot_pairs(fitting, columns).distinct()
-    seen = maybe_broadcast(seen.select(F.col("column_name").alias("_c"), F.col("value").alias("_v")),
-                           materialize=True)
+    seen = stored(seen.select(F.col("column_name").alias("_c"), F.col("value").alias("_v")))
     counted = unpivot_pairs(applied, columns).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("request_count"))
     cond = (counted["column_name"] == seen["_c"]) & counted["value"].eqNullSafe(seen["_v"])

@@ -1,9 +1,8 @@
-"""Joins against small dimension tables.
+"""Joins against dimension tables.
 
-A dimension is broadcast only after its row count has been checked against a bound; above the
-bound the join falls back to a shuffle join, where adaptive execution splits skewed keys. The fact
-side is never shuffled by the dimension key when the dimension is small, so one key holding a large
-share of the facts (a busy facility) costs nothing extra.
+Spark broadcasts a side whose size in bytes is known and below ``spark.sql.autoBroadcastJoinThreshold``,
+and otherwise shuffles both sides and splits skewed keys. A stored table has a known size, so a derived
+dimension is stored before it is joined.
 """
 
 from __future__ import annotations
@@ -11,35 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that we copy to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
+from rarebal.workspace import fresh_dir
 
 
-def maybe_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT, *,
-                    materialize: bool = False) -> DataFrame:
-    """``broadcast(dim)`` if it has at most ``limit`` rows, else ``dim`` unchanged.
-
-    With ``materialize`` the dimension is first checkpointed to the shared folder, for dimensions
-    derived from a large table (distinct levels, scored combinations): the size check and the join
-    then read the small stored result instead of each recomputing it from the large input.
-    """
-    if materialize:
-        from rarebal.workspace import checkpoint
-
-        dim = checkpoint(dim)
-    n = dim.limit(limit + 1).count()
-    return F.broadcast(dim) if n <= limit else dim
+def stored(dim: DataFrame) -> DataFrame:
+    """The table written to the shared folder and read back, with its size known to the planner."""
+    folder = fresh_dir(dim.sparkSession, "dimensions")
+    dim.write.parquet(folder)
+    return dim.sparkSession.read.schema(dim.schema).parquet(folder)
 
 
 def with_lookup_flag(df: DataFrame, dim: DataFrame, df_key: str, dim_key: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: whether ``df_key`` equals some ``dim_key`` exactly (NULL never matches)."""
     keys = dim.select(F.col(dim_key).alias("_dim_key")).where(F.col("_dim_key").isNotNull()).distinct()
-    keys = maybe_broadcast(keys.withColumn("_hit", F.lit(True)))
+    keys = keys.withColumn("_hit", F.lit(True))
     joined = df.join(keys, df[df_key] == keys["_dim_key"], "left")
     return joined.withColumn(flag, F.coalesce(F.col("_hit"), F.lit(False))).drop("_dim_key", "_hit")
 
 
 def lookup(df: DataFrame, dim: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Left join ``columns`` of a dimension keyed by ``key`` (unique in ``dim``) onto ``df``."""
-    small = maybe_broadcast(dim.select(F.col(key).alias("_dim_key"), *columns))
+    small = dim.select(F.col(key).alias("_dim_key"), *columns)
     return df.join(small, df[key] == small["_dim_key"], "left").drop("_dim_key")

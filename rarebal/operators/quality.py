@@ -11,7 +11,6 @@ from rarebal.functions.missing import is_missing
 from rarebal.functions.numbers import convert
 from rarebal.operators.joins import with_lookup_flag
 
-PASS = None
 
 
 def bad_number(df: DataFrame, types: Mapping[str, str]) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarebal.operators.cleaning import CATEGORICAL, INTAKE_TYPES, NUMERIC, drop_marker_rows, label_as_int
-from rarebal.sources.tables import ROW_KEY, drop_row_key, read_table
+from rarebal.sources.tables import ROW_KEY, read_table, with_row_key
 
 INTAKE = "stroke_intake"
 FACILITIES = "facilities"
@@ -37,7 +37,7 @@ LABEL = "_label"
 # Names the job modules take from here, including the column sets and row-key helpers re-exported
 # from the operators and sources.
 __all__ = [
-    "CATEGORICAL", "NUMERIC", "INTAKE_TYPES", "ROW_KEY", "drop_row_key", "INTAKE", "FACILITIES", "REQUESTS",
+    "CATEGORICAL", "NUMERIC", "INTAKE_TYPES", "ROW_KEY", "INTAKE", "FACILITIES", "REQUESTS",
     "EMBEDDINGS", "INTAKE_TEXT_TYPES", "INTAKE_TYPED_TYPES", "PROFILED", "LANDING_ORDER", "LABEL",
     "SEED_OVER", "SEED_UNDER", "SEED_SPLIT", "SEED_FOREST", "intake", "clean", "cleaned", "stroke_label",
     "labelled", "intake_columns",
@@ -60,7 +60,8 @@ def clean(df: DataFrame) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, data_dir: str, *, row_key: bool = True) -> DataFrame:
-    return clean(intake(spark, data_dir, row_key=row_key))
+    rows = clean(intake(spark, data_dir))
+    return with_row_key(rows) if row_key else rows
 
 
 def stroke_label() -> Column:

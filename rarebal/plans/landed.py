@@ -10,7 +10,7 @@ from rarebal.operators.cleaning import INTAKE_TYPES, cast_columns
 from rarebal.plans.common import INTAKE_TEXT_TYPES, INTAKE_TYPED_TYPES
 from rarebal.sources import csv as csv_io
 from rarebal.sources.parquet import read_parquet, write_parquet
-from rarebal.sources.replace import replace_table
+from rarebal.sources.replace import current_version, replace_table
 
 
 def read_exports_inferred(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,26 +38,25 @@ def landed_rows(spark: SparkSession, folder: str) -> DataFrame:
     return csv_io.read_csv_declared(spark, folder, INTAKE_TEXT_TYPES).drop("_bad_cells")
 
 
-def type_exports_in_place(spark: SparkSession, folder: str, report: str, *,
-                          fail_after_write: bool = False) -> DataFrame:
-    """Read the export files, convert the clinical columns, report the schema and replace the folder
-    with the typed table (Parquet, so the types survive). The folder keeps its old content until the
-    typed table has been written completely."""
+def type_exports_in_place(spark: SparkSession, folder: str, report: str) -> DataFrame:
+    """Read the export files, convert the clinical columns, report the schema and make the typed rows
+    the folder's current version (Parquet, so the types survive). Until then its content is the old one;
+    a table that is typed already is typed again."""
 
     def typed() -> DataFrame:
-        return cast_columns(landed_rows(spark, folder), INTAKE_TYPES)
+        now = current_version(spark, folder)
+        rows = landed_rows(spark, folder) if now == folder else read_parquet(spark, now)
+        return cast_columns(rows, INTAKE_TYPES)
 
     write_parquet(profile.schema_profile(typed()), report)
-    replace_table(spark, folder, typed, lambda df, path: write_parquet(df, path),
-                  fail_after_write=fail_after_write)
-    return read_parquet(spark, folder)
+    return read_parquet(spark, replace_table(spark, folder, typed, write_parquet))
 
 
 def normalize_types(spark: SparkSession, source: str, target: str, types: dict[str, str],
                     report: str | None = None) -> DataFrame:
     """Read a CSV folder as text, convert the named columns by the landed-cell rules, optionally
     report the resulting schema, and store the typed table as Parquet at ``target``. When
-    ``target`` is ``source`` the folder is replaced only after the typed table has been written."""
+    ``target`` is ``source`` the typed table becomes the folder's current version."""
 
     def typed() -> DataFrame:
         return cast_columns(csv_io.read_csv_strings(spark, source), types)
@@ -65,7 +64,6 @@ def normalize_types(spark: SparkSession, source: str, target: str, types: dict[s
     if report is not None:
         write_parquet(profile.schema_profile(typed()), report)
     if target.rstrip("/") == source.rstrip("/"):
-        replace_table(spark, target, typed, lambda df, path: write_parquet(df, path))
-    else:
-        write_parquet(typed(), target)
+        return read_parquet(spark, replace_table(spark, target, typed, write_parquet))
+    write_parquet(typed(), target)
     return read_parquet(spark, target)

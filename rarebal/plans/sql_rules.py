@@ -4,14 +4,24 @@ what the Spark jobs compute."""
 from __future__ import annotations
 
 
+_BLANKS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+_NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def stripped(c: str) -> str:
+    return f"trim({c}, {_BLANKS})"
+
+
 def missing(c: str) -> str:
     """The missing-cell rule of :mod:`rarebal.functions.missing` for a text column."""
     return (f"coalesce({c} IS NULL OR {c} = '' OR contains({c}, 'Unknown') OR contains({c}, 'N/A') "
-            f"OR lower(trim({c})) = 'nan', true)")
+            f"OR lower({stripped(c)}) = 'nan', true)")
 
 
 def to_double(c: str) -> str:
-    return f"TRY_CAST(trim({c}) AS DOUBLE)"
+    s = stripped(c)
+    return (f"(CASE WHEN regexp_full_match({s}, '{_NUMBER}') OR lower({s}) = 'nan' "
+            f"THEN TRY_CAST({s} AS DOUBLE) END)")
 
 
 def to_int(c: str) -> str:

@@ -13,21 +13,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, row_key: bool = False) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``.
+def with_row_key(df: DataFrame) -> DataFrame:
+    """Add ``_row_key``, which identifies each row for keyed sampling and splitting.
 
-    With ``row_key=True`` a struct column ``_row_key`` is added that identifies each stored row by
-    its file path and position in that file (Parquet's ``_metadata.row_index``). It is unique even
-    for rows that are identical in every column, does not depend on how the scan is split into
-    partitions, and costs no shuffle; keyed sampling and splitting use it so that exact repeats are
-    drawn independently.
+    It is a hash of the whole row and a number that tells equal rows apart. So it depends neither on
+    how the rows are stored nor on partitioning, and exact repeats are still drawn independently.
+    Equal rows are counted by a hash aggregate, combined before the shuffle, and emitted again.
     """
-    df = spark.read.parquet(table_path(data_dir, name))
-    if row_key:
-        df = df.withColumn(ROW_KEY, F.struct(F.col("_metadata.file_path").alias("file"),
-                                             F.col("_metadata.row_index").alias("row")))
-    return df
+    columns = df.columns
+    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).cast("int").alias("_n"))
+    copies = counted.select(*columns, F.posexplode(F.array_repeat(F.lit(0), F.col("_n"))).alias("_copy_no", "_zero"))
+    key = F.struct(F.xxhash64(*columns).alias("row"), F.col("_copy_no").alias("copy"))
+    return copies.select(*columns, key.alias(ROW_KEY))
 
 
-def drop_row_key(df: DataFrame) -> DataFrame:
-    return df.drop(ROW_KEY) if ROW_KEY in df.columns else df
+def read_table(spark: SparkSession, data_dir: str, name: str, *, row_key: bool = False) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, with a row key if asked (see :func:`with_row_key`)."""
+    df = spark.read.parquet(table_path(data_dir, name))
+    return with_row_key(df) if row_key else df

@@ -26,14 +26,20 @@ from pyspark.sql.types import StructType
 
 from rarebal.operators import classify, dedup, encoding, profile
 from rarebal.operators.cleaning import INTAKE_TYPES, cast_columns, drop_marker_rows, label_as_int
+from rarebal.sources import replace
+from rarebal.sources.parquet import write_parquet
 
 LANDING_ORDER = ("ingested_at", "source_file", "line_no")
 
 
 def read_landed(spark: SparkSession, folder: str, schema: StructType, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files landing in ``folder`` (oldest first)."""
-    reader = spark.readStream.schema(schema).format(fmt)
+    """Stream the files landing in ``folder`` (oldest first).
+
+    Spark passes over files that are older than ``maxFileAge`` when it first lists them. A copied file
+    keeps its old time, so the limit is set beyond any real age.
+    """
+    reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)
@@ -88,56 +94,79 @@ def start_clean_typed(source: DataFrame, folder: str, checkpoint: str, *, clean:
     return _trigger(writer, available_now).start()
 
 
-def start_ingest_new_files(source: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
+def ingest_new_files(spark: SparkSession, source: DataFrame, folder: str, checkpoint: str, ledger: str) -> None:
     """One incremental load: every file landed since the last run, typed, appended once.
 
     The stream's source log records which files each batch took and the sink's commit log which
     output belongs to a committed batch; a file is never split across batches, so it is loaded
-    entirely or not at all, and a rerun after a failure resumes from the last committed batch.
+    entirely or not at all, and a rerun after a failure resumes from the last committed batch. The
+    ``ledger`` then gets one row per newly loaded source_file with its number of rows.
     """
-    return start_clean_typed(source, folder, checkpoint, clean=False, available_now=True)
+    start_clean_typed(source, folder, checkpoint, clean=False, available_now=True).awaitTermination()
+    loaded = spark.read.parquet(folder).groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
+    known = spark.createDataFrame([], loaded.schema)
+    if _exists(spark, ledger):
+        known = spark.read.parquet(ledger)
+    new = loaded.join(known.select(F.col("source_file").alias("_known")),
+                      F.col("source_file").eqNullSafe(F.col("_known")), "left_anti")
+    new.write.mode("append").parquet(ledger)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+LINE = ("source_file", "line_no", "ingested_at")
 
 
-def start_remove_repeats(source: DataFrame, folder: str, checkpoint: str, *, delay: str = "7 days",
+def start_remove_repeats(source: DataFrame, folder: str, checkpoint: str, *,
                          available_now: bool = True) -> StreamingQuery:
-    """Forward each landed line once. Repeated writes of a line share source_file, line_no and
-    ingested_at, and files land in ingested_at order, so a watermark on ingested_at bounds the state.
+    """Forward each landed line once, however late its file arrives.
 
-    Spark treats a row whose ingested_at is more than ``delay`` behind the latest row of earlier
-    micro-batches as late and drops it; ``delay`` must therefore cover how far out of landing order
-    files can arrive.
+    Repeats of a line share source_file, line_no and ingested_at. A batch's lines are compared with the
+    stored ones of the same landing days, which are partitions of the output. A batch that runs again
+    after a crash finds the lines it has stored already, so it adds only what is missing.
     """
-    distinct = (source.withWatermark("ingested_at", delay)
-                .dropDuplicates(["source_file", "line_no", "ingested_at"]))
-    writer = (distinct.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", folder))
+    columns = source.columns
+
+    def forward(batch: DataFrame, _: int) -> None:
+        spark = batch.sparkSession
+        lines = batch.dropDuplicates(list(LINE)).withColumn("landed_on", F.date_format("ingested_at", "yyyy-MM-dd"))
+        if _exists(spark, folder):
+            days = [r[0] for r in lines.select(F.coalesce("landed_on", F.lit(""))).distinct().collect()]
+            stored = spark.read.schema(lines.schema).parquet(folder)
+            stored = stored.where(F.coalesce("landed_on", F.lit("")).isin(days)).select(
+                *[F.col(c).alias(f"_{c}") for c in LINE])
+            same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LINE]
+            lines = lines.join(stored, same, "left_anti")
+        lines.select(*columns, "landed_on").write.mode("append").partitionBy("landed_on").parquet(folder)
+
+    writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(forward)
     return _trigger(writer, available_now).start()
 
 
 def start_latest_per_id(source: DataFrame, table: str, checkpoint: str, *,
                         available_now: bool = True) -> StreamingQuery:
-    """Merge each micro-batch's latest version of every record into a merge-on-read table.
+    """Merge each micro-batch into a stored table with one row per id, the latest by landing order.
 
-    Each batch appends only its own winners (one row per id) to ``<table>/batch_id=<n>``; a replayed
-    batch appends the same rows again. :func:`read_latest_per_id` resolves every id to its latest
-    version at read time, which also absorbs such repeats. Writes cost the batch, not the table.
+    Each merge writes a new version of the table and then makes it current (see
+    :mod:`rarebal.sources.replace`), so a reader always finds a complete one. Merging a batch again
+    after a crash gives the same table.
     """
     columns = source.columns
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        winners = dedup.latest_per_key(batch, "id", list(LANDING_ORDER)).select(*columns)
-        winners.write.mode("append").parquet(f"{table}/batch_id={batch_id}")
+    def merge(batch: DataFrame, _: int) -> None:
+        spark, rows = batch.sparkSession, batch.select(*columns)
+        now = replace.current_version(spark, table)
+        if now != table:
+            rows = rows.unionByName(spark.read.schema(rows.schema).parquet(now))
+        replace.replace_table(spark, table, lambda: dedup.latest_per_key(rows, "id", list(LANDING_ORDER)), write_parquet)
 
     writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _trigger(writer, available_now).start()
 
 
-def read_latest_per_id(spark: SparkSession, table: str) -> DataFrame:
-    """The current row of every id in a table written by :func:`start_latest_per_id`."""
-    log = spark.read.parquet(table).drop("batch_id")
-    return dedup.latest_per_key(log, "id", list(LANDING_ORDER))
-
-
 def save_scoring_model(model, enc: encoding.CategoryEncoding, folder: str, spark: SparkSession) -> None:
     """Store a fitted logistic model and its category levels for a scoring stream."""
     model.write().save(f"{folder}/model")

@@ -8,6 +8,7 @@ run) do we create a private one.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -15,28 +16,35 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, creating a local one only if none is configured."""
+    """The session's checkpoint folder. A local session without one gets a private folder; on a cluster
+    that is an error, since executors could not read each other's files there."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="rarebal-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 
 
-def job_dir(spark: SparkSession, *parts: str) -> str:
-    """A stable folder for one job's outputs within this application run."""
-    return "/".join([checkpoint_root(spark), "rarebal", *parts])
+def output_dir(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Where a job puts its outputs for one input folder; other inputs have folders of their own.
+
+    ``spark.rarebal.output.dir`` chooses the place. By default it lies in the checkpoint folder, which
+    may be new for each application.
+    """
+    base = spark.conf.get("spark.rarebal.output.dir", None) or f"{checkpoint_root(spark)}/rarebal"
+    source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{base.rstrip('/')}/{job}/{source}"
 
 
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A folder name no earlier run has used, for staging and scratch tables."""
-    return job_dir(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}") if parts else job_dir(
-        spark, uuid.uuid4().hex[:12]
-    )
+    return "/".join([checkpoint_root(spark), "rarebal", *parts]) + f"-{uuid.uuid4().hex[:12]}"
 
 
 def checkpoint(df):
