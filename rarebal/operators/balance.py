@@ -83,13 +83,17 @@ def _with_copies(df: DataFrame, label: Column, copies_minority: Column, copies_m
     return exploded if keep_copy_index else exploded.drop(COPY)
 
 
+def replication_factor(sizes: ClassSizes) -> int:
+    """How often replication repeats each minority row: floor(n0 / n1)."""
+    _check(sizes, need_ratio=True)
+    return sizes.majority // sizes.minority
+
+
 def oversample_replicate(df: DataFrame, label: str | Column, *, majority: int = 0, minority: int = 1,
                          sizes: ClassSizes | None = None, keep_copy_index: bool = False) -> DataFrame:
     """Every majority row once and every minority row exactly floor(n0 / n1) times."""
     sizes = sizes or class_sizes(df, label, majority, minority)
-    _check(sizes, need_ratio=True)
-    r = sizes.majority // sizes.minority
-    return _with_copies(df, _c(label), F.lit(r), F.lit(1), majority, minority, keep_copy_index)
+    return _with_copies(df, _c(label), F.lit(replication_factor(sizes)), F.lit(1), majority, minority, keep_copy_index)
 
 
 def oversample_random(df: DataFrame, label: str | Column, key: Sequence[str | Column], seed: str, *,

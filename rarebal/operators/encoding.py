@@ -25,17 +25,19 @@ from rarebal.functions.arrays import one_hot
 from rarebal.operators.joins import stored
 
 
-def unpivot_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(column_name, value)`` rows, one per input row and column, values as text."""
+def unpivot_pairs(df: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+    """``(column_name, value)`` rows, one per input row and column, values as text, after ``keep``."""
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
                       for c in columns])
-    return df.select(F.inline(pairs))
+    return df.select(*keep, F.inline(pairs))
 
 
-def fit_category_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """column_name, value, row_count and level_index (double) for every level of every column."""
-    counts = unpivot_pairs(df, columns).groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("row_count"))
+def fit_category_levels(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
+    """column_name, value, row_count and level_index (double) for every level of every column. A row of
+    an aggregated table counts ``weight`` times."""
+    pairs = unpivot_pairs(df, columns, *([weight] if weight else []))
+    counts = pairs.groupBy("column_name", "value").agg(
+        (F.sum(weight).cast("bigint") if weight else F.count(F.lit(1))).alias("row_count"))
     order = Window.partitionBy("column_name").orderBy(
         F.col("row_count").desc(), F.col("value").asc_nulls_last())
     return counts.withColumn("level_index", (F.row_number().over(order) - 1).cast("double"))
@@ -83,10 +85,10 @@ class CategoryEncoding:
         return F.concat(*[self.block(c) for c in (order or self.columns)])
 
 
-def fit_encoding(df: DataFrame, columns: Sequence[str]) -> CategoryEncoding:
+def fit_encoding(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> CategoryEncoding:
     """Fit the level order of each column (one aggregate; only the level list reaches the driver)."""
     by_col: dict[str, list[tuple[float, str | None]]] = {c: [] for c in columns}
-    for r in fit_category_levels(df, columns).select("column_name", "value", "level_index").collect():
+    for r in fit_category_levels(df, columns, weight).select("column_name", "value", "level_index").collect():
         by_col[r["column_name"]].append((r["level_index"], r["value"]))
     return CategoryEncoding(tuple(columns), {
         c: tuple(v for _, v in sorted(by_col[c], key=lambda level: level[0])) for c in columns})
