@@ -24,7 +24,7 @@ from rarebal.llm.tokens import encode_texts, tokenizer_path
 from rarebal.workspace import checkpoint
 
 #: Documents of one length that are numbered together; longer lists are numbered in parallel parts.
-NUMBERED_TOGETHER = 1000
+NUMBERED_TOGETHER = 400
 
 
 class Run(NamedTuple):
