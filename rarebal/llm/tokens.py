@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words that a task remembers, in about 200 MB.
-REMEMBERED_WORDS = 800_000
+#: Words that a task remembers, in about 120 MB.
+REMEMBERED_WORDS = 500_000
 #: Texts are encoded and sent on in slices of about this many characters.
 SLICE_CHARS = 4_000_000
 
