@@ -114,14 +114,19 @@ def score(model, df: DataFrame, features: str, *, probability: str = "probabilit
           prediction: str = "prediction", keep_vectors: bool = False) -> DataFrame:
     """Append the model's P(label = 1) as ``probability`` and its class as ``prediction`` (double).
 
-    The model's internal columns are removed unless ``keep_vectors``, in which case the MLlib
-    ``rawPrediction`` and ``probability`` vectors are kept as ``<probability>_vector`` and
-    ``<prediction>_raw``.
+    With ``keep_vectors`` both classes' probabilities and raw scores are added as arrays,
+    ``<probability>_vector`` and ``<prediction>_raw``. A forest's raw scores are the sums of its trees'
+    probabilities.
     """
     tmp = "_score"
     base = df.withColumn(f"{tmp}_features", array_to_vector(F.col(features)))
     if isinstance(model, BaggedForest):
-        return _score_forest(model, base, tmp, probability, prediction)
+        scored = _score_forest(model, base, tmp, probability, prediction)
+        if keep_vectors:
+            p, trees = F.col(probability), float(len(model.trees))
+            scored = scored.withColumns({f"{probability}_vector": F.array(1 - p, p),
+                                         f"{prediction}_raw": F.array((1 - p) * trees, p * trees)})
+        return scored
     model = model.copy()
     model.setFeaturesCol(f"{tmp}_features")
     model.setPredictionCol(f"{tmp}_prediction")
@@ -131,8 +136,8 @@ def score(model, df: DataFrame, features: str, *, probability: str = "probabilit
     out = out.withColumn(probability, vector_to_array(F.col(f"{tmp}_probability")).getItem(1)).withColumn(
         prediction, F.col(f"{tmp}_prediction"))
     if keep_vectors:
-        out = out.withColumnRenamed(f"{tmp}_probability", f"{probability}_vector").withColumnRenamed(
-            f"{tmp}_raw", f"{prediction}_raw")
+        out = out.withColumns({f"{probability}_vector": vector_to_array(F.col(f"{tmp}_probability")),
+                               f"{prediction}_raw": vector_to_array(F.col(f"{tmp}_raw"))})
     return out.drop(f"{tmp}_features", f"{tmp}_prediction", f"{tmp}_probability", f"{tmp}_raw")
 
 
