@@ -71,7 +71,9 @@ class TextEncoder:
     - byte-level ones keep a space with the word after it, so a word is encoded with its space;
     - those that drop white space encode a word by itself.
 
-    Any other pre-tokenizer gets the whole text.
+    Any other pre-tokenizer gets the whole text. Names of added tokens, such as `<|endoftext|>`, stand
+    for their ids in a text too. They end the stretches of text on both sides, which are encoded by
+    themselves; names that take in white space or depend on their surroundings need the whole text.
     """
 
     def __init__(self, path: str):
@@ -80,8 +82,14 @@ class TextEncoder:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        cut = spec["pre_tokenizer"] or {}
+        added = spec["added_tokens"]
+        self.added = {t["content"]: self._ids(t["content"]) for t in added}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.names = re.compile(f"({'|'.join(map(re.escape, longest_first))})")
+        names_stand_alone = not any(
+            t["lstrip"] or t["rstrip"] or t["single_word"] or (t["normalized"] and spec["normalizer"]) for t in added
+        )
+        cut = (spec["pre_tokenizer"] or {}) if names_stand_alone else {}
         steps = cut.get("pretokenizers", [cut])
         self.keeps_spaces = (
             steps[0].get("type") == "ByteLevel"
@@ -130,10 +138,17 @@ class TextEncoder:
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
+        if not (self.keeps_spaces or self.drops_spaces):
+            return self._ids(text)
+        if not any(name in text for name in self.added):
+            return self._stretch_ids(text)
+        parts = self.names.split(text)  # every second one is a name
+        return b"".join(self.added[p] if at % 2 else self._stretch_ids(p) for at, p in enumerate(parts))
+
+    def _stretch_ids(self, text: str) -> bytes:
+        """Ids of a text without names of added tokens."""
         if self.drops_spaces:
             return b"".join(map(self.words.__getitem__, text.split(" ")))
-        if not self.keeps_spaces:
-            return self._ids(text)
         first, *rest = text.split(" ")
         if not first or first[-1].isspace():
             return b"".join(map(self.chunks.__getitem__, _CHUNK.findall(text)))

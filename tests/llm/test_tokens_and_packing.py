@@ -20,11 +20,10 @@ def test_ids_equal_those_of_the_whole_text(tokenizer_dir, name):
 
     path = os.path.join(tokenizer_dir, name)
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
     encoder = TextEncoder(path)
     rng = random.Random(3)
     bits = [" ", " ", " ", "  ", "\n", "\t", "\x1c", "\x85", " ", "word", "Don't", "'s", "12", "Ä", "é", "́",
-            "😀", "...", "<|endoftext|>", "ΣΑΣ", "ſt", "\x00", "Größe,", "ÀÉ.",
+            "😀", "...", "<|endoftext|>", "<|startoftext|>", "ΣΑΣ", "ſt", "\x00", "Größe,", "ÀÉ.",
             "naïve..", "ªµ", ",", "The", "of.,", "$$$", "!!", "|", "A"]
     texts = ["", " ", "\n", *("".join(rng.choices(bits, k=rng.randint(1, 15))) for _ in range(3000))]
     for text in texts:
@@ -32,6 +31,20 @@ def test_ids_equal_those_of_the_whole_text(tokenizer_dir, name):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected, repr(text)
 
 
+@pytest.mark.parametrize("how", ["lstrip", "rstrip", "single_word", "normalized"])
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_added_tokens_that_depend_on_their_surroundings(tokenizer_dir, tmp_path, name, how):
+    from tokenizers import AddedToken, Tokenizer
+
+    library = Tokenizer.from_file(os.path.join(tokenizer_dir, name))
+    library.add_tokens([AddedToken("<Sep>", **{"normalized": False, how: True})])
+    library.save(str(tmp_path / name))
+    encoder = TextEncoder(str(tmp_path / name))
+    for text in ["one <Sep> two", "one<Sep>two <|endoftext|> three", "a  <sep>\n b", "<Sep><Sep>", "plain words"]:
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected, repr(text)
+
+
 def laid_out(runs, counts, capacity):
     """Every document's place from a plan, checked to be complete, gapless and within capacity."""
     places = {}
