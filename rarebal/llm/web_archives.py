@@ -141,8 +141,7 @@ def _captures(file: str, stream: BinaryIO) -> Iterator[tuple]:
         fields = {name: value for name, value in record.fields.items() if value != "-"}
         url, digits = fields.get("URL", ""), fields.get("Archive-date", "").ljust(14, "0")[:14]
         header, payload = split_http(record.content)
-        web = url.startswith(("http://", "https://")) and header
-        kind = "warcinfo" if not number and url.startswith("filedesc:") else "response" if web else "resource"
+        kind = "warcinfo" if not number and url.startswith("filedesc:") else "response" if header else "resource"
         d = digits
         yield (
             f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{file}#{record.offset}')}",
@@ -150,7 +149,7 @@ def _captures(file: str, stream: BinaryIO) -> Iterator[tuple]:
             url,
             fields.get("IP-address"),
             f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:]}Z",
-            "application/http;msgtype=response" if web else fields.get("Content-type", "application/octet-stream"),
+            "application/http;msgtype=response" if header else fields.get("Content-type", "application/octet-stream"),
             record.complete,
             header,
             payload,
@@ -167,8 +166,8 @@ def _header(name: str, value: Column) -> Column:
 def convert_arc(spark: SparkSession, arc_folder: str, warc_folder: str, newest: Column | None = None) -> None:
     """Convert all ARC files of a folder to WARC files in a new folder.
 
-    HTTP documents become response records, others resource records, and each ARC version block a
-    warcinfo record. Of responses with the same payload of at least `REVISIT_BYTES`, the newest stays
+    Documents with an HTTP header become response records, whatever their URL looks like, others resource
+    records, and each ARC version block a warcinfo record. Of responses with the same payload of at least `REVISIT_BYTES`, the newest stays
     and the others become revisit records that name it. `newest` is the order for this, over the
     columns of `CAPTURE`; by default the date. A record cut short by the end of its file keeps what is
     there and says so. Empty folders give no files.
