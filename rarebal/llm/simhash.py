@@ -101,9 +101,10 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
 
 
 def group_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """(`fingerprint`, `component_id`) from stored rows of (`doc_id`, `fingerprint`), one per fingerprint.
+    """(`fingerprint`, `component_id`, `root`) from stored rows of (`doc_id`, `fingerprint`), one per fingerprint.
 
-    `component_id` is the smallest doc_id that links reach, or NULL where all ids are NULL.
+    `component_id` is the smallest doc_id that links reach, or NULL where all ids are NULL. `root` is the
+    smallest fingerprint that they reach; it tells groups apart even if they share an id.
     """
     smallest = fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
     parts = checkpoint(connected_components(fingerprint_links(fingerprints, max_distance)))
@@ -112,9 +113,11 @@ def group_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE
         .groupBy("component")
         .agg(F.min("doc_id").alias("component_id"))
     )
-    linked = parts.join(named, "component").select(F.col("node").alias("fingerprint"), "component_id")
+    linked = parts.join(named, "component").select(F.col("node").alias("fingerprint"), "component_id", "component")
     return smallest.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id")
+        "fingerprint",
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("component", "fingerprint").alias("root"),
     )
 
 
@@ -136,14 +139,15 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """The documents, one of each group of near-duplicates: that with the smallest doc_id.
 
-    Of rows that repeat this doc_id and text, one stays. Rows without an id count as copies of their
-    group's other documents, or, if the whole group has none, one stays for each fingerprint.
+    Of rows that repeat this doc_id and text, one stays. An id that stands on different texts is the
+    smallest of each of their groups by itself. Rows without an id count as copies of their group's other
+    documents; if the whole group has none, one of them stays.
     """
     hashed = checkpoint(docs.select("doc_id", fingerprint("text", words).alias("fingerprint")))
     kept = (
         hashed.join(group_fingerprints(hashed, max_distance), "fingerprint")
         .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .groupBy("doc_id", F.when(F.col("doc_id").isNull(), F.col("fingerprint")).alias("alone"))
+        .groupBy("root", "doc_id")
         .agg(F.min("fingerprint").alias("fingerprint"))
         .select(F.struct("doc_id", "fingerprint").alias("key"))
     )

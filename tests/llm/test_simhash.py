@@ -93,6 +93,16 @@ def test_one_document_of_each_group_stays(spark, documents):
     assert drop_near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_groups_that_share_their_smallest_id_both_stay(spark):
+    rng = random.Random(10)
+    one, two, three = (" ".join(rng.choices([f"w{i}" for i in range(3000)], k=600)) for _ in range(3))
+    rows = [(1, one), (2, one + " end"), (1, two), (3, two + " end"), (None, three), (None, three + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert len({plain_fingerprint(text) for _, text in rows}) > 3
+    kept = [(r.doc_id, r.text.removesuffix(" end")) for r in drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (1, two), (None, three)], key=str)
+
+
 def test_every_document_has_its_group(spark, sf_small):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf_small}/documents.parquet").collect()}
     prints = {i: plain_fingerprint(t) for i, t in texts.items()}
