@@ -1,14 +1,16 @@
 """Text quality by a vote of the most similar labelled documents.
 
-A document's terms are the shapes of its text: every three neighbouring kinds of character, runs of
-letters counting as one, and how often a word repeats the one before it. Their tf-idf weights are
-projected onto the main axes of the labelled documents (latent semantic analysis). The labelled
+A document's terms are its words and the shapes of its text: every three neighbouring kinds of
+character, runs of letters counting as one, and how often a word repeats the one before it. Their tf-idf
+weights are projected onto the main axes of the labelled documents (latent semantic analysis). The labelled
 vectors are few and go to every executor, where each document is compared with all of them.
 """
 
 from __future__ import annotations
 
 import string
+import zlib
+from collections import Counter
 from dataclasses import dataclass
 from operator import eq
 
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 
 #: Labelled documents that vote, and from which the axes are fitted, about this many at most.
 MAX_LABELLED = 4000
-TERMS = 512
+SHAPES = 512
+WORDS = 1024
 AXES = 32
 NEIGHBOURS = 15
 #: Votes weigh the cosine to this power, so close neighbours outvote distant ones.
@@ -44,9 +47,9 @@ _KIND[_MARKS] = np.arange(6, _KINDS)
 
 
 def term_shares(text: str | None) -> np.ndarray:
-    """Share of each hashed shape in a whole text, then the shares of repeated and of new words."""
+    """Shares of hashed shapes and of hashed words in a whole text, then those of repeated and of new words."""
     text = text or ""
-    shares = np.zeros(TERMS + 2)
+    shares = np.zeros(SHAPES + WORDS + 2)
     data = np.frombuffer(f" {text} ".encode("utf-8", "surrogatepass"), np.uint8)
     for at in range(0, len(data), SLICE_BYTES):
         kinds = _KIND[data[at : at + SLICE_BYTES]]
@@ -54,11 +57,14 @@ def term_shares(text: str | None) -> np.ndarray:
         run_goes_on[1:] = (kinds[1:] == kinds[:-1]) & (kinds[1:] < 5)
         kinds = kinds[~run_goes_on].astype(np.int64)
         shapes = (kinds[:-2] * _KINDS + kinds[1:-1]) * _KINDS + kinds[2:]
-        shares[:TERMS] += np.bincount((shapes * 2654435761 >> 7) % TERMS, minlength=TERMS)
+        shares[:SHAPES] += np.bincount((shapes * 2654435761 >> 7) % SHAPES, minlength=SHAPES)
     shares /= max(1.0, shares.sum())
     words = text.split()
+    for word, n in Counter(words).items():
+        bare = word.strip(string.punctuation).lower().encode("utf-8", "surrogatepass")
+        shares[SHAPES + zlib.crc32(bare) % WORDS] += n / len(words)
     repeated = sum(map(eq, words, words[1:])) / max(1, len(words) - 1)
-    shares[TERMS:] = repeated, 1 - repeated
+    shares[-2:] = repeated, 1 - repeated
     return shares
 
 

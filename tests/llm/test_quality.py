@@ -39,6 +39,16 @@ def test_filter_keeps_good_rows_with_their_columns(spark, documents):
     assert drop_poor_documents(docs.limit(0), labels).collect() == []
 
 
+def test_texts_that_differ_in_their_wording_alone(spark, documents):
+    """The words are made up for the test."""
+    rng = random.Random(5)
+    words = [[a + b for a in starts for b in "nrtlmspdk"] for starts in (("zu", "xe", "qi"), ("ba", "ko", "li"))]
+    docs = documents([" ".join(rng.choices(words[i % 2], k=rng.randint(30, 90))) for i in range(300)])
+    labels = spark.createDataFrame([(i, (i - 1) % 2) for i in range(1, 201)], "doc_id long, quality int")
+    kept = {r.doc_id for r in drop_poor_documents(docs, labels).collect()}
+    assert kept == {i for i in range(1, 301) if (i - 1) % 2}
+
+
 def test_long_null_and_one_sided_input(spark, documents):
     docs = documents([None, "", "x " * 3_000_000, "fine words"])
     labels = spark.createDataFrame([(4, 1)], "doc_id long, quality int")
