@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Name of the hidden column that identifies a stored row for keyed randomness.
 ROW_KEY = "_row_key"
+#: Copies of a row that are emitted together; longer runs are spread over many tasks.
+COPIES_TOGETHER = 10_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,11 +20,22 @@ def with_row_key(df: DataFrame) -> DataFrame:
 
     It is a hash of the whole row and a number that tells equal rows apart. So it depends neither on
     how the rows are stored nor on partitioning, and exact repeats are still drawn independently.
-    Equal rows are counted by a hash aggregate, combined before the shuffle, and emitted again.
+    Equal rows are counted by a hash aggregate, combined before the shuffle, and emitted again. Of a row
+    with many copies, ranges of copy numbers are spread first, so no task emits them all.
     """
     columns = df.columns
     counted = df.groupBy(*columns).agg(F.count(F.lit(1)).cast("int").alias("_n"))
-    copies = counted.select(*columns, F.posexplode(F.array_repeat(F.lit(0), F.col("_n"))).alias("_copy_no", "_zero"))
+    last = F.col("_n") - 1
+    few = counted.where(F.col("_n") <= COPIES_TOGETHER).select(*columns, F.lit(0).alias("_from"), last.alias("_to"))
+    starts = F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_TOGETHER))).alias("_from")
+    # With a set number, adaptive execution does not merge these small partitions again.
+    many = (
+        counted.where(F.col("_n") > COPIES_TOGETHER)
+        .select(*columns, starts, last.alias("_last"))
+        .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        .select(*columns, "_from", F.least("_last", F.col("_from") + (COPIES_TOGETHER - 1)).alias("_to"))
+    )
+    copies = few.union(many).select(*columns, F.explode(F.sequence("_from", "_to")).alias("_copy_no"))
     key = F.struct(F.xxhash64(*columns).alias("row"), F.col("_copy_no").alias("copy"))
     return copies.select(*columns, key.alias(ROW_KEY))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rarebal.functions.keyed_random import keyed_uniform, poisson_cdf, poisson_draw
 from rarebal.operators import balance
 from rarebal.operators.split import assign_split
+from rarebal.sources.tables import with_row_key
 
 
 @pytest.fixture
@@ -110,3 +111,13 @@ def test_group_split_keeps_groups_together(spark):
     df = spark.createDataFrame([(i % 50, i) for i in range(1000)], "pid bigint, row bigint")
     tagged = assign_split(df, ["pid"], "split")
     assert tagged.groupBy("pid").agg(F.count_distinct("split").alias("n")).where("n > 1").count() == 0
+
+
+def test_many_copies_of_a_row_get_their_keys_in_many_tasks(spark):
+    rows = spark.range(95_000).select(F.when(F.col("id") < 90_001, 0).otherwise(F.col("id")).alias("x"), F.lit(None).alias("y"))
+    keyed = with_row_key(rows).withColumn("task", F.spark_partition_id()).cache()
+    copies = keyed.where("x = 0").groupBy("task").count().collect()
+    assert sum(r["count"] for r in copies) == 90_001 and max(r["count"] for r in copies) < 45_000
+    numbers = keyed.where("x = 0").agg(F.countDistinct("_row_key.copy"), F.min("_row_key.copy"), F.max("_row_key.copy"))
+    assert tuple(numbers.first()) == (90_001, 0, 90_000)
+    assert keyed.count() == 95_000 and keyed.select("_row_key").distinct().count() == 95_000
