@@ -5,11 +5,12 @@ a feature vector and label are collapsed into one row whose weight is their coun
 likelihood (and the weighted Gini statistics of the tree) equal those of the full table, so the fit
 is the same, but MLlib's optimiser then iterates over a table whose size is bounded by the number of
 distinct feature combinations rather than by the data: one aggregation pass instead of one pass per
-L-BFGS iteration or tree level. The random forest is bagged the same way: a bootstrap gives each training row a Poisson(1) number of
-copies per tree, so a tree's weight for a feature combination is the sum of its rows' draws. Those
-sums are computed in the same aggregation pass (draws keyed on row identity, one per tree), and each
-tree is then grown on the aggregated table with its own weight column and square-root feature
-subsets; the forest's probability is the mean of the trees' leaf class shares, as in MLlib.
+L-BFGS iteration or tree level.
+
+The random forest is bagged the same way. A bootstrap gives each training row a Poisson(1) number of copies
+per tree, so n equal rows get a Poisson(n) number together, which is drawn for each aggregated row. Each tree is
+grown on the aggregated table with its own weights and square-root feature subsets; the forest's probability is
+the mean of the trees' leaf class shares, as in MLlib.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LogisticRegression,
@@ -27,8 +30,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rarebal.functions.keyed_random import keyed_uniform, poisson_draw
-
 FEATURES = "features"
 LABEL = "label"
 WEIGHT = "weight"
@@ -38,18 +39,24 @@ def bootstrap_weight(t: int) -> str:
     return f"_boot{t}"
 
 
-def aggregate_training_rows(df: DataFrame, group: Sequence[str | Column], *,
-                            key: Sequence[str | Column] = (), seed: str = "forest",
-                            num_trees: int = 0) -> DataFrame:
-    """Collapse rows with equal ``group`` values into one row carrying ``weight`` (their count) and,
-    for each of ``num_trees`` trees, ``_boot<t>``: the sum of the rows' Poisson(1) bootstrap draws,
-    keyed on ``key`` (a unique row identity) so that the draws do not depend on partitioning."""
-    aggs = [F.count(F.lit(1)).cast("double").alias(WEIGHT)]
-    uniforms = {f"_u{t}": keyed_uniform(f"{seed}:{t}", *key) for t in range(num_trees)}
-    for t in range(num_trees):
-        aggs.append(F.sum(poisson_draw(F.col(f"_u{t}"), 1.0)).cast("double").alias(bootstrap_weight(t)))
-    # Each tree's uniform is its own column, evaluated once per row rather than at every comparison.
-    return (df.withColumns(uniforms) if uniforms else df).groupBy(*group).agg(*aggs)
+def aggregate_training_rows(df: DataFrame, group: Sequence[str | Column]) -> DataFrame:
+    """Collapse rows with equal ``group`` values into one row carrying ``weight``, their count."""
+    return df.groupBy(*group).agg(F.count(F.lit(1)).cast("double").alias(WEIGHT))
+
+
+def with_bootstrap_weights(weighted: DataFrame, num_trees: int, seed: int) -> DataFrame:
+    """Add ``_boot<t>`` for each tree: how often a bootstrap of all training rows takes those of an aggregated row.
+
+    Draws depend on the row's features and label only, so a refit on the same data gives the same forest.
+    """
+
+    @F.pandas_udf("array<double>")
+    def drawn(keys: pd.Series, weights: pd.Series) -> pd.Series:
+        return pd.Series([np.random.default_rng(k % 2**64).poisson(w, num_trees).astype(float) for k, w in zip(keys, weights)])
+
+    key = F.xxhash64(F.lit(seed), FEATURES, LABEL)
+    rows = weighted.withColumn("_draws", drawn(key, F.col(WEIGHT)))
+    return rows.withColumns({bootstrap_weight(t): F.col("_draws")[t] for t in range(num_trees)}).drop("_draws")
 
 
 @dataclass(frozen=True)
@@ -86,14 +93,13 @@ def fit_decision_tree(weighted: DataFrame, *, max_depth: int = 5, max_bins: int
 
 def fit_random_forest(weighted: DataFrame, *, num_trees: int = 10, max_depth: int = 5,
                       max_bins: int = 32, seed: int = 11, parallelism: int = 10, **params) -> BaggedForest:
-    """Random forest of ``num_trees`` Gini trees of depth at most ``max_depth``, each grown on its
-    bootstrap weights (``_boot<t>`` of :func:`aggregate_training_rows`) and considering about
-    sqrt(slot count) candidate slots at each split.
+    """Random forest of ``num_trees`` Gini trees of depth at most ``max_depth`` on an aggregated table, each
+    grown on a bootstrap of the rows and considering about sqrt(slot count) candidate slots at each split.
 
     The trees are independent, so up to ``parallelism`` of them are fitted at once (concurrent Spark
     jobs from a thread pool, as MLlib's own model selection does).
     """
-    data = _as_vectors(weighted).persist()
+    data = _as_vectors(with_bootstrap_weights(weighted, num_trees, seed)).persist()
 
     def grow(t: int):
         tree = RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, weightCol=bootstrap_weight(t),

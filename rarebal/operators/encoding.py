@@ -84,6 +84,11 @@ class CategoryEncoding:
         """The blocks concatenated in ``order`` (default: the fitted column order)."""
         return F.concat(*[self.block(c) for c in (order or self.columns)])
 
+    def known_features(self) -> Column:
+        """The blocks of all columns with more than one level; a single 0.0 if there is none."""
+        blocks = [self.block(c) for c in self.columns if self.slots(c)]
+        return F.concat(*blocks) if blocks else F.array(F.lit(0.0))
+
 
 def fit_encoding(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> CategoryEncoding:
     """Fit the level order of each column (one aggregate; only the level list reaches the driver)."""

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarebal.operators.cleaning import CATEGORICAL, INTAKE_TYPES, NUMERIC, drop_marker_rows, label_as_int
-from rarebal.sources.tables import ROW_KEY, read_table, with_row_key
+from rarebal.sources.tables import ROW_KEY, read_table, with_row_key, with_row_key_where
 
 INTAKE = "stroke_intake"
 FACILITIES = "facilities"
@@ -40,7 +42,7 @@ __all__ = [
     "CATEGORICAL", "NUMERIC", "INTAKE_TYPES", "ROW_KEY", "INTAKE", "FACILITIES", "REQUESTS",
     "EMBEDDINGS", "INTAKE_TEXT_TYPES", "INTAKE_TYPED_TYPES", "PROFILED", "LANDING_ORDER", "LABEL",
     "SEED_OVER", "SEED_UNDER", "SEED_SPLIT", "SEED_FOREST", "intake", "clean", "cleaned", "stroke_label",
-    "labelled", "intake_columns",
+    "labelled", "intake_columns", "keyed_class", "with_row_key",
 ]
 
 # Seeds of the random steps; each step has its own so that draws are independent.
@@ -73,6 +75,12 @@ def labelled(df: DataFrame) -> DataFrame:
     return df.withColumn(LABEL, stroke_label()).where(F.col(LABEL).isin(0, 1))
 
 
+def keyed_class(spark: SparkSession, data_dir: str, drawn: int, columns: Sequence[str] | None = None) -> DataFrame:
+    """Cleaned, labelled rows (some columns and the label) with a row key for those of the class that is drawn from."""
+    rows = labelled(cleaned(spark, data_dir, row_key=False))
+    return with_row_key_where(rows, F.col(LABEL) == drawn, [*columns, LABEL] if columns else None)
+
+
 def intake_columns(df: DataFrame) -> DataFrame:
     """Only the landed intake columns, in their stored order."""
     return df.select(*INTAKE_TEXT_TYPES.keys())

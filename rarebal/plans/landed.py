@@ -10,7 +10,7 @@ from rarebal.operators.cleaning import INTAKE_TYPES, cast_columns
 from rarebal.plans.common import INTAKE_TEXT_TYPES, INTAKE_TYPED_TYPES
 from rarebal.sources import csv as csv_io
 from rarebal.sources.parquet import read_parquet, write_parquet
-from rarebal.sources.replace import current_version, replace_table
+from rarebal.sources.replace import replace_table, version
 
 
 def read_exports_inferred(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,12 +40,11 @@ def landed_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def type_exports_in_place(spark: SparkSession, folder: str, report: str) -> DataFrame:
     """Read the export files, convert the clinical columns, report the schema and make the typed rows
-    the folder's current version (Parquet, so the types survive). Until then its content is the old one;
-    a table that is typed already is typed again."""
+    the folder's content (Parquet, so the types survive). Until then it holds the old files; a table that is
+    typed already is typed again."""
 
     def typed() -> DataFrame:
-        now = current_version(spark, folder)
-        rows = landed_rows(spark, folder) if now == folder else read_parquet(spark, now)
+        rows = read_parquet(spark, folder) if version(spark, folder) else landed_rows(spark, folder)
         return cast_columns(rows, INTAKE_TYPES)
 
     write_parquet(profile.schema_profile(typed()), report)
@@ -56,7 +55,7 @@ def normalize_types(spark: SparkSession, source: str, target: str, types: dict[s
                     report: str | None = None) -> DataFrame:
     """Read a CSV folder as text, convert the named columns by the landed-cell rules, optionally
     report the resulting schema, and store the typed table as Parquet at ``target``. When
-    ``target`` is ``source`` the typed table becomes the folder's current version."""
+    ``target`` is ``source`` the typed table takes the place of the CSV files."""
 
     def typed() -> DataFrame:
         return cast_columns(csv_io.read_csv_strings(spark, source), types)

@@ -105,18 +105,13 @@ def ingest_new_files(spark: SparkSession, source: DataFrame, folder: str, checkp
     start_clean_typed(source, folder, checkpoint, clean=False, available_now=True).awaitTermination()
     loaded = spark.read.parquet(folder).groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
     known = spark.createDataFrame([], loaded.schema)
-    if _exists(spark, ledger):
+    if replace.exists(spark, ledger):
         known = spark.read.parquet(ledger)
     new = loaded.join(known.select(F.col("source_file").alias("_known")),
                       F.col("source_file").eqNullSafe(F.col("_known")), "left_anti")
     new.write.mode("append").parquet(ledger)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 LINE = ("source_file", "line_no", "ingested_at")
 
 
@@ -133,7 +128,7 @@ def start_remove_repeats(source: DataFrame, folder: str, checkpoint: str, *,
     def forward(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
         lines = batch.dropDuplicates(list(LINE)).withColumn("landed_on", F.date_format("ingested_at", "yyyy-MM-dd"))
-        if _exists(spark, folder):
+        if replace.exists(spark, folder):
             days = [r[0] for r in lines.select(F.coalesce("landed_on", F.lit(""))).distinct().collect()]
             stored = spark.read.schema(lines.schema).parquet(folder)
             stored = stored.where(F.coalesce("landed_on", F.lit("")).isin(days)).select(
@@ -150,17 +145,16 @@ def start_latest_per_id(source: DataFrame, table: str, checkpoint: str, *,
                         available_now: bool = True) -> StreamingQuery:
     """Merge each micro-batch into a stored table with one row per id, the latest by landing order.
 
-    Each merge writes a new version of the table and then makes it current (see
-    :mod:`rarebal.sources.replace`), so a reader always finds a complete one. Merging a batch again
-    after a crash gives the same table.
+    Each merge writes the new table beside the old one and then puts it in its place (see
+    :mod:`rarebal.sources.replace`). Merging a batch again after a crash gives the same table.
     """
     columns = source.columns
 
     def merge(batch: DataFrame, _: int) -> None:
         spark, rows = batch.sparkSession, batch.select(*columns)
-        now = replace.current_version(spark, table)
-        if now != table:
-            rows = rows.unionByName(spark.read.schema(rows.schema).parquet(now))
+        replace.restore(spark, table)
+        if replace.exists(spark, table):
+            rows = rows.unionByName(spark.read.schema(rows.schema).parquet(table))
         replace.replace_table(spark, table, lambda: dedup.latest_per_key(rows, "id", list(LANDING_ORDER)), write_parquet)
 
     writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)

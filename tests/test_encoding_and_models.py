@@ -74,13 +74,12 @@ def _categorical_rows(n=4000, seed=3):
     return [(f"a{x}", f"b{z}", int(t), i) for i, (x, z, t) in enumerate(zip(a, b, y))]
 
 
-def _weighted(spark, rows, trees=0):
+def _weighted(spark, rows):
     df = spark.createDataFrame(rows, "a string, b string, y int, k bigint")
     enc = encoding.fit_encoding(df, ["a", "b"])
-    agg = classify.aggregate_training_rows(df, ["a", "b", "y"], key=["k"], num_trees=trees)
+    agg = classify.aggregate_training_rows(df, ["a", "b", "y"])
     return df, enc, agg.select(enc.features(["a", "b"]).alias("features"),
-                               F.col("y").cast("double").alias("label"), "weight",
-                               *[classify.bootstrap_weight(t) for t in range(trees)])
+                               F.col("y").cast("double").alias("label"), "weight")
 
 
 def _newton(x, y, w):
@@ -110,7 +109,7 @@ def test_logistic_on_aggregated_rows_matches_newton(spark):
 
 def test_tree_and_forest_learn_the_planted_signal(spark):
     rows = [(f"a{i % 3}", f"b{i % 2}", 1 if i % 3 == 2 else 0, i) for i in range(600)]
-    df, enc, weighted = _weighted(spark, rows, trees=10)
+    df, enc, weighted = _weighted(spark, rows)
     tree = classify.fit_decision_tree(weighted)
     forest = classify.fit_random_forest(weighted, num_trees=10, seed=5)
     combos = df.select("a", "b").distinct().withColumn("features", enc.features(["a", "b"]))
@@ -121,7 +120,8 @@ def test_tree_and_forest_learn_the_planted_signal(spark):
 
 def test_bootstrap_weights_sum_poisson_draws(spark):
     rows = _categorical_rows(n=20000)
-    _, _, weighted = _weighted(spark, rows, trees=3)
+    _, _, weighted = _weighted(spark, rows)
+    weighted = classify.with_bootstrap_weights(weighted, 3, seed=1)
     totals = weighted.agg(*[F.sum(c).alias(c) for c in ["weight", "_boot0", "_boot1", "_boot2"]]).first()
     for t in range(3):
         assert abs(totals[f"_boot{t}"] - totals["weight"]) <= 5 * np.sqrt(totals["weight"])

@@ -10,7 +10,6 @@ import time
 import pytest
 
 from rarebal.plans.common import INTAKE_TEXT_TYPES
-from rarebal.sources.replace import current_version
 from rarebal.streaming import jobs
 
 SCHEMA = ", ".join(f"{name} {kind}" for name, kind in INTAKE_TEXT_TYPES.items())
@@ -53,7 +52,7 @@ def test_the_stored_table_has_one_row_per_id_after_each_batch(spark, land, tmp_p
     table, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
 
     def stored():
-        return sorted((r.id, r.source_file) for r in spark.read.parquet(current_version(spark, table)).collect())
+        return sorted((r.id, r.source_file) for r in spark.read.parquet(table).collect())
 
     jobs.start_latest_per_id(land([(1, "a", 2, 5), (2, "a", 3, 5), (1, "b", 2, 6)]), table, checkpoint).awaitTermination()
     assert stored() == [(1, "b"), (2, "a")]
