@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarebal.llm.spans import count_kind, find_spans, labelled
+from rarebal.llm.spans import count_kind, cut, find_spans, labelled, once, pieces
 
 #: Kinds that are always reported when their validator passes, in reporting order.
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -79,16 +79,27 @@ def _valid_iban(value: Column) -> Column:
 def _scored(text: Column, spans: Column) -> Column:
     """Add a score from 0 to 1 to each span: its kind's own, more if a context word stands before."""
 
-    def score(span: Column) -> Column:
-        first = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        before = F.substr(text, first + 1, span["start"] - first)
+    def score(span: Column, before: Column) -> Column:
         value = F.lit(0.0)
         for kind, words in CONTEXT_WORDS.items():
             near = F.when(before.rlike(rf"(?i)\b(?:{words})"), CONTEXT_BONUS).otherwise(0.0)
             value = F.when(span["kind"] == kind, F.least(F.lit(1.0), near + BASE_SCORE[kind])).otherwise(value)
         return value
 
-    return F.transform(spans, lambda span: span.withField("score", score(span)))
+    def with_scores(found: Column) -> Column:
+        def before(span: Column) -> Column:
+            return cut(found["pieces"], F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)), span["start"])
+
+        return F.transform(
+            found["spans"], lambda span: once(before(span), lambda text: span.withField("score", score(span, text)))
+        )
+
+    none = F.array().cast("array<string>")
+    parts = F.struct(spans.alias("spans"))
+    return once(
+        once(parts, lambda p: F.struct(p["spans"].alias("spans"), F.when(F.size(p["spans"]) > 0, pieces(text)).otherwise(none).alias("pieces"))),
+        with_scores,
+    )
 
 
 def personal_spans(text: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarebal.llm.spans import count_kind, find_spans, labelled
+from rarebal.llm.spans import count_kind, cut, find_spans, labelled, once, pieces, running
 from rarebal.workspace import checkpoint
 
 #: Kinds in reporting order; spans at the same position keep it.
@@ -101,25 +101,27 @@ def find_secrets(
     holding = docs.select(F.explode(F.filter(F.array(found), lambda f: F.size(f["secrets"]) > 0)).alias("f"))
     holding = checkpoint(holding.select("f.*").distinct())
 
-    # One row per distinct list of secrets carries the verdicts of all of them, so a document joins
-    # once. Documents without secrets get a key of their own and spread over all partitions.
-    lists = holding.select("secrets").distinct()
+    # One row per distinct list of secrets carries the verdicts of all of them, in their order, so a document
+    # joins once. Documents without secrets get a key of their own and spread over all partitions.
+    def key_of(secrets: Column) -> Column:
+        return F.struct(F.xxhash64(secrets).alias("a"), F.xxhash64(F.lit(1), secrets).alias("b"))
+
+    lists = holding.select(key_of(F.col("secrets")).alias("key"), "secrets").dropDuplicates(["key"])
     verdicts = (
-        lists.select("secrets", F.explode(F.array_distinct("secrets")).alias("secret"))
+        lists.select("key", F.posexplode("secrets").alias("position", "secret"))
         .join(ownership(holding), "secret")
-        .groupBy("secrets")
-        .agg(F.collect_list(F.struct("secret", F.struct("n_owners", "n_repositories"))).alias("held"))
-        .select(F.col("secrets").alias("key"), F.map_from_entries("held").alias("held"))
+        .groupBy("key")
+        .agg(F.array_sort(F.collect_list(F.struct("position", "n_owners", "n_repositories"))).alias("held"))
     )
-    own_key = F.xxhash64(*[c for c in docs.columns if c != text_col])
+    own_key = F.struct(F.xxhash64(*[c for c in docs.columns if c != text_col]).alias("a"), F.lit(0).cast("long").alias("b"))
     keyed = (
         docs.select(F.struct(*(keep or docs.columns)).alias("row"), own_key.alias("own_key"), spans.alias("spans"))
         .withColumn("secrets", F.transform("spans", _secret))
-        .withColumn("key", F.when(F.size("secrets") > 0, F.col("secrets")).otherwise(F.array("own_key", F.lit(0))))
+        .withColumn("key", F.when(F.size("secrets") > 0, key_of(F.col("secrets"))).otherwise(F.col("own_key")))
     )
 
     def judged(span: Column, position: Column) -> Column:
-        held = F.col("held")[F.get("secrets", position)]
+        held = F.get("held", position)
         return (
             span.withField("n_owners", held["n_owners"])
             .withField("n_repositories", held["n_repositories"])
@@ -140,29 +142,28 @@ def mask_secrets(found: DataFrame, text_col: str = "text") -> DataFrame:
     def mark(live: Column) -> Column:
         return F.when(live, F.lit("<secret>")).otherwise(F.lit("<example-secret>"))
 
-    start_state = F.struct(
-        F.lit("").alias("done"), F.lit(0).alias("end"), F.lit(None).cast("boolean").alias("live")
+    # Furthest end and number of live spans up to each span tell where the spans that overlap begin and end.
+    found_spans = F.struct(
+        pieces(text).alias("pieces"),
+        running(F.transform("spans", lambda s: s["end"]), F.greatest).alias("ends"),
+        running(F.transform("spans", lambda s: s["live"].cast("int")), lambda x, before: x + before).alias("live"),
     )
 
-    def step(state: Column, span: Column) -> Column:
-        overlaps = state["live"].isNotNull() & (span["start"] < state["end"])
-        closed = F.concat(
-            state["done"],
-            F.when(state["live"].isNull(), F.lit("")).otherwise(mark(state["live"])),
-            F.substr(text, state["end"] + 1, span["start"] - state["end"]),
-        )
-        return F.struct(
-            F.when(overlaps, state["done"]).otherwise(closed).alias("done"),
-            F.greatest(state["end"], span["end"]).alias("end"),
-            F.when(overlaps, state["live"] | span["live"]).otherwise(span["live"]).alias("live"),
-        )
+    def join(f: Column) -> Column:
+        last = F.size("spans") - 1
+        starts = F.transform("spans", lambda s, i: F.when((i == 0) | (s["start"] >= F.get(f["ends"], i - 1)), i))
 
-    masked = F.aggregate(
-        "spans",
-        start_state,
-        step,
-        lambda state: F.concat(state["done"], mark(state["live"]), F.substr(text, state["end"] + 1)),
-    )
+        def replaced(first: Column, n: Column, firsts: Column) -> Column:
+            until = F.coalesce(F.get(firsts, n + 1) - 1, last)
+            live = F.get(f["live"], until) > F.coalesce(F.get(f["live"], first - 1), F.lit(0))
+            kept = cut(f["pieces"], F.coalesce(F.get(f["ends"], first - 1), F.lit(0)), F.get("spans", first)["start"])
+            return F.concat(kept, mark(live))
+
+        marked = once(F.array_compact(starts), lambda firsts: F.transform(firsts, lambda first, n: replaced(first, n, firsts)))
+        rest = cut(f["pieces"], F.get(f["ends"], last), F.length(text))
+        return F.concat(F.array_join(marked, ""), rest)
+
+    masked = once(found_spans, join)
     clean = F.when(F.size("spans") == 0, F.col("row")[text_col]).otherwise(masked)
     return found.select(F.col("row").withField(text_col, clean).alias("row")).select("row.*")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -77,3 +78,12 @@ def test_report_counts_every_document(spark, sf_odd):
     for r in report.collect():
         expected = [s[0] for s in plain_spans(texts[r.doc_id])]
         assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [expected.count(k) for k in PLAIN]
+
+
+def test_a_megabyte_full_of_addresses_takes_seconds(spark, documents):
+    # Made-up addresses.
+    docs = documents([" ".join(f"ü a{n:06d}@example.org" for n in range(45_000))])
+    began = time.monotonic()
+    row = find_personal_data(docs).select(F.size("spans").alias("n"), F.element_at("spans", -1).alias("last")).first()
+    assert row.n == 45_000 and (row["last"].start, row["last"].end) == (22 * 44_999 + 2, 22 * 45_000 - 1)
+    assert time.monotonic() - began < 60
