@@ -82,12 +82,17 @@ class QualityModel:
 
     @classmethod
     def fit(cls, shares: np.ndarray, labels: np.ndarray) -> QualityModel:
-        terms = np.sqrt(shares)
-        rarity = np.log(1 + 1 / ((terms > 0).mean(axis=0) + 1e-3))
-        weighted = _unit(terms * rarity)
-        _, axes = np.linalg.eigh(weighted.T @ weighted)
+        """From one row of term shares per labelled document. Rows are weighed a block at a time, so that little more
+        memory than for the shares themselves is in use."""
+        blocks = [shares[at : at + BLOCK_ROWS] for at in range(0, len(shares), BLOCK_ROWS)]
+        rarity = np.log(1 + 1 / (np.mean(shares > 0, axis=0) + 1e-3))
+        together = np.zeros((shares.shape[1], shares.shape[1]), np.float32)
+        for block in blocks:
+            weighted = _unit(np.sqrt(block) * rarity).astype(np.float32)
+            together += weighted.T @ weighted
+        _, axes = np.linalg.eigh(together)
         axes = rarity[:, None] * axes[:, ::-1][:, :AXES]
-        return cls(axes, _unit(terms @ axes), labels)
+        return cls(axes, np.concatenate([_unit(np.sqrt(block) @ axes) for block in blocks]), labels)
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """Similarity-weighted mean label of each text's nearest labelled vectors."""
@@ -122,12 +127,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABE
         docs.select("doc_id", "text")
         .join(F.broadcast(drawn), "doc_id")
         .select(F.xxhash64("doc_id").alias("order"), "label", shares("text").alias("shares"))
-        .toPandas()
-        .sort_values("order")
+        .toArrow()
     )
-    if rows.empty:
+    if not rows.num_rows:
         return None
-    return QualityModel.fit(np.stack(rows["shares"]), rows["label"].to_numpy(float))
+    order = np.argsort(rows["order"].to_numpy(), kind="stable")
+    terms = rows["shares"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
+    return QualityModel.fit(terms[order], rows["label"].to_numpy()[order].astype(float))
 
 
 def quality_score(spark: SparkSession, model: QualityModel | None, text: Column | str) -> Column:
