@@ -13,6 +13,7 @@ applies it to the documents.
 
 from __future__ import annotations
 
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -37,12 +38,34 @@ class Run(NamedTuple):
     offset: int
 
 
+def _dominating_pair(left: np.ndarray, longest: int, space: int) -> tuple[int, int] | None:
+    """Two documents that are at least as good beside the longest one as any others that fit into the space.
+
+    The first is the longest that fits, the second the longest that fits besides. They dominate if no three others
+    fit, and of any two others, x and y, either y is no longer than the second or both fit into the first's place.
+    """
+    left = left.copy()
+    left[longest] -= 1
+    lengths = np.flatnonzero(left[: space + 1])
+    least = np.repeat(lengths[:3], np.minimum(left[lengths[:3]], 3))[:3]
+    first = int(lengths[-1])
+    left[first] -= 1
+    besides = np.flatnonzero(left[: space - first + 1])
+    if not len(besides) or (len(least) == 3 and least.sum() <= space):
+        return None
+    second = int(besides[-1])
+    at = np.searchsorted(lengths, np.minimum(lengths, space - lengths), "right") - 1
+    other = np.where(at >= 0, lengths[at], 0)
+    return (first, second) if np.all((other <= second) | (lengths + other <= first)) else None
+
+
 def _reduce(left: np.ndarray, capacity: int) -> list[tuple[int, tuple[tuple[int, int], ...]]]:
     """Fix dominating sets until none is found; lowers `left` and returns (sequences, contents).
 
     With a longest document L and space s beside it, the longest other document k that fits makes
     {L, k} dominate every set with L if k fills s exactly, or if no two others fit into s together.
-    If nothing fits, L stands alone.
+    Otherwise two documents may dominate all others (see :func:`_dominating_pair`). If nothing fits, L stands
+    alone.
     """
     fixed = []
     found = True
@@ -63,8 +86,14 @@ def _reduce(left: np.ndarray, capacity: int) -> list[tuple[int, tuple[tuple[int,
                     second = int(fitting[1]) if alone and len(fitting) > 1 else least
                     two_fit = (not alone or len(fitting) > 1) and least + second <= space
                     if other < space and two_fit:
-                        break
-                    if other == longest:
+                        pair = _dominating_pair(left, longest, space)
+                        if pair is None:
+                            break
+                        members = Counter((longest, *pair))
+                        n, contents = min(int(left[m]) // k for m, k in members.items()), tuple(members.items())
+                        for m, k in members.items():
+                            left[m] -= n * k
+                    elif other == longest:
                         n, contents = int(left[longest]) // 2, ((longest, 2),)
                         left[longest] -= 2 * n
                     else:
@@ -218,11 +247,17 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1, capacity: int = 4096) -> DataFrame:
-    """One row per piece of a document, with its checksum and its place in the packed sequences."""
+def pack_documents(
+    docs: DataFrame, tokenizer_file: str, end_id: int = 1, capacity: int = 4096, with_ids: bool = False
+) -> DataFrame:
+    """One row per piece of a document, with its checksum and its place in the packed sequences.
+
+    With `with_ids` the pieces keep their token ids, from which :func:`sequences` joins the training sequences.
+    NULL and empty texts are pieces with `end_id` alone; repeated rows are packed once each.
+    """
     pieces = token_pieces(docs, tokenizer_file, end_id, capacity)
-    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(checkpoint(digests), capacity)
+    ids = ["ids"] if with_ids else []
+    return pack(checkpoint(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), *ids)), capacity)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

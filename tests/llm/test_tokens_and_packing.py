@@ -7,10 +7,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rarebal.llm.packing import pack, pack_documents, plan_sequences, sequences, token_pieces
+from rarebal.llm.packing import _reduce, pack, pack_documents, plan_sequences, sequences, token_pieces
 from rarebal.llm.tokens import TextEncoder
 
 
@@ -29,6 +30,10 @@ def test_ids_equal_those_of_the_whole_text(tokenizer_dir, name):
     for text in texts:
         expected = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected, repr(text)
+    for at in range(0, len(texts), 700):
+        part = pa.array(texts[at : at + 700])[at % 3 :]
+        together = encoder.encode_all(part, b"last")
+        assert [t.as_py() for t in together] == [encoder.encode(t.as_py()) + b"last" for t in part]
 
 
 @pytest.mark.parametrize("how", ["lstrip", "rstrip", "single_word", "normalized"])
@@ -118,6 +123,19 @@ def test_small_plans_are_within_one_of_the_optimum():
     assert optimal >= 140
 
 
+def test_fixed_sets_never_cost_a_sequence():
+    rng = random.Random(9)
+    triples = 0
+    for _ in range(400):
+        items = sorted((rng.randint(3, 30) for _ in range(9)), reverse=True)
+        left = np.bincount(items, minlength=41)
+        fixed = _reduce(left, 40)
+        rest = np.repeat(np.arange(41), left)[::-1].tolist()
+        assert sum(n for n, _ in fixed) + fewest(rest, 40) == fewest(items, 40)
+        triples += any(sum(copies for _, copies in contents) == 3 for _, contents in fixed)
+    assert triples > 20
+
+
 def check_packed(rows, capacity):
     ends = {}
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
