@@ -49,7 +49,7 @@ class Block:
     def __init__(self, items: list[tuple[str | None, str | None]]):
         self.names = [name for name, _ in items]
         self.words = [split_words(text) for _, text in items]
-        self.prefixes: dict[int, dict[Shingle, list[tuple[int, int, int]]]] = {}
+        self.prefixes: dict[int, dict[Shingle, list[tuple[list[bytes], int, set[int]]]]] = {}
 
     def shingles(self) -> dict[int, set[Shingle]]:
         """All shingles of the items, by length."""
@@ -60,28 +60,36 @@ class Block:
         return found
 
     def look_up_by_rarest(self, counts: dict[Shingle, int]) -> None:
-        """Choose each window's shingle by its count in the documents, ties by the words."""
+        """Choose each window's shingle by its count in the documents, ties by the words.
+
+        Equal windows, of one item or several, are looked up once.
+        """
+        known: dict[Shingle, set[int]] = {}
         for item, words in enumerate(self.words):
             length = min(SHINGLE_WORDS, len(words))
             own = list(shingles(words, length)) if length else []
             size = min(WINDOW_WORDS, len(words))
             for start in range(len(words) - size + 1 if own else 0):
+                window = tuple(words[start : start + size])
+                if window in known:
+                    known[window].add(item)
+                    continue
+                known[window] = {item}
                 places = range(start, start + size - length + 1)
                 rarest = min(places, key=lambda at: (counts.get(own[at], 0), own[at]))
                 by_shingle = self.prefixes.setdefault(length, {})
-                by_shingle.setdefault(own[rarest], []).append((item, start, rarest - start))
+                by_shingle.setdefault(own[rarest], []).append((list(window), rarest - start, known[window]))
 
     def matches(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[int]]:
         """Ranges of a document's words that windows cover, in order, and the items they are from."""
         covered, items = set(), set()
         for length, by_shingle in self.prefixes.items():
             for at, shingle in enumerate(shingles(words, length)):
-                for item, start, place in by_shingle.get(shingle, ()):
+                for window, place, owners in by_shingle.get(shingle, ()):
                     first = at - place
-                    window = self.words[item][start : start + WINDOW_WORDS]
                     if first >= 0 and words[first : first + len(window)] == window:
                         covered.add((first, first + len(window)))
-                        items.add(item)
+                        items |= owners
         return sorted(covered), items
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -72,3 +73,12 @@ def test_report_of_stored_tables(spark, sf_odd):
         assert r.items_sha256 == hashlib.sha256(",".join(found).encode()).hexdigest()
         hits += r.contaminated
     assert hits
+
+
+def test_an_item_and_a_document_that_repeat_one_word(spark, documents):
+    docs = documents(["yes " * 200_000, "no " * 5])
+    items = spark.createDataFrame([(1, "yes " * 20_000), (2, "yes " * 10), (3, "no no")], "item_id long, text string")
+    began = time.monotonic()
+    rows = find_benchmark_passages(docs, items).select("row.doc_id", "n_hit", "items").orderBy("doc_id").collect()
+    assert [(r.doc_id, r.n_hit, sorted(r["items"])) for r in rows] == [(1, 200_000, ["1", "2"]), (2, 5, ["3"])]
+    assert time.monotonic() - began < 60
