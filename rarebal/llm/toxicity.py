@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rarebal.operators.evaluate import area_under_curve
+
 #: Labelled documents from which the chain is fitted, about this many at most.
 MAX_LABELLED = 5_000
 #: Lengths of word beginnings that count as terms of their own.
@@ -201,3 +203,41 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("p")[1] >= THRESHOLD).cast("int").alias("predicted"),
         F.col("p")[0].alias("poor_text"),
     )
+
+
+def recognition(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
+    """How well a chain recognises poor and toxic texts among labelled documents that it never saw.
+
+    `held_out` tells by `doc_id` which labels are kept from the fit and counted. Returns a row for `poor` (quality
+    0) and one for `toxic` (toxic 1): `held_out_rows`, `positive_rows`, `flagged_rows` (probability above a half),
+    `caught_rows`, `precision`, `recall` and `auc`, NULL where undefined. A row counts for a label whose column is 0
+    or 1. Labels without a document are left out; a NULL text counts as empty.
+    """
+    spark = docs.sparkSession
+    links = fit_toxicity(docs, labels.where(~held_out))
+    texts = labels.where(held_out).join(docs.select("doc_id", "text"), "doc_id")
+    scored = texts.select("quality", "toxic", category_probabilities(spark, links, "text").alias("p"))
+    each = F.array(*[
+        F.struct(F.lit(label).alias("label"), F.col(column).isin(0, 1).alias("counts"), (F.col(column) == positive).alias("positive"),
+                 F.col("p")[place].alias("p"))
+        for place, (label, column, positive) in enumerate((("poor", "quality", 0), ("toxic", "toxic", 1)))
+    ])
+    rows = scored.select(F.inline(each)).where("counts").withColumns(
+        {"ones": F.col("positive").cast("long"), "zeros": (~F.col("positive")).cast("long")}
+    )
+    flagged = F.col("p") > 0.5
+    found = area_under_curve(
+        rows, ["label"], "p", "ones", "zeros", F.count("*").alias("held_out_rows"), F.sum("ones").alias("positive_rows"),
+        F.count_if(flagged).alias("flagged_rows"), F.count_if(flagged & F.col("positive")).alias("caught_rows"),
+    )
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("held_out_rows", "positive_rows", "flagged_rows", "caught_rows")]
+    return spark.createDataFrame([("poor",), ("toxic",)], "label string").join(found, "label", "left").select(
+        "label", *counts, F.try_divide("caught_rows", "flagged_rows").alias("precision"),
+        F.try_divide("caught_rows", "positive_rows").alias("recall"), "auc",
+    )
+
+
+def recognition_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`recognition` on the stored labels, of which every fifth document's are held out."""
+    docs, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
+    return recognition(docs, labels, F.pmod("doc_id", F.lit(5)) == 0)

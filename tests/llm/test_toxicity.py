@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from rarebal.llm.toxicity import category_probabilities, fit_links, fit_toxicity, toxicity_report
+from rarebal.llm.toxicity import category_probabilities, fit_links, fit_toxicity, recognition, toxicity_report
 
 
 def test_held_out_accuracy(spark, sf_odd):
@@ -48,3 +48,20 @@ def test_beginnings_catch_new_forms_and_odd_rows(spark, documents):
     unlabelled = fit_toxicity(docs, labels.limit(0), {"t": 1})
     assert docs.select(category_probabilities(spark, unlabelled, "text")[0]).first()[0] == 0.5
     assert docs.limit(0).select(category_probabilities(spark, links, "text")).collect() == []
+
+
+def test_recognition_of_held_out_texts(spark, documents):
+    """The words are made up for the test; one of them stands in every toxic text and in no other."""
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(["lam", "tor", "ben", "kip", "sol"], k=12)) + (" grumf" if i % 3 == 0 else "") for i in range(900)]
+    docs = documents([*texts, None])
+    labels = [(i + 1, [1, 0, None][i % 7 % 3], int(i % 3 == 0)) for i in range(901)] + [(5000, 1, 1)]
+    table = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    rows = {r.label: r for r in recognition(docs, table, F.pmod("doc_id", F.lit(5)) == 0).collect()}
+    held = [r for r in labels if r[0] % 5 == 0 and r[0] <= 901]
+    assert (rows["toxic"].held_out_rows, rows["toxic"].positive_rows) == (len(held), sum(r[2] for r in held))
+    assert (rows["poor"].held_out_rows, rows["poor"].positive_rows) == (sum(r[1] is not None for r in held), sum(r[1] == 0 for r in held))
+    assert rows["toxic"].auc >= 0.95 and rows["toxic"].recall > 0.9 and rows["toxic"].precision > 0.9
+    assert 0 <= rows["poor"].auc <= 1
+    none = recognition(docs, table.limit(0), F.lit(True)).collect()
+    assert {tuple(r[1:]) for r in none} == {(0, 0, 0, 0, None, None, None)}
