@@ -3,6 +3,9 @@
 Each stage reads what the stage before it kept. The order saves work and protects the later stages:
 poor texts go first, copies are dropped before passages are searched, and only what remains is
 masked, encoded and packed.
+
+NULL texts count as empty ones. Rows that repeat another are copies of it, so one of them stays. An empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -37,12 +40,14 @@ def keep_benchmarks_unseen(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by placeholders; no document goes."""
     masked = mask_secrets(find_secrets(docs, "source", F.struct("source", "lang")))
-    return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts and give each piece its place in a training sequence."""
-    return pack_documents(docs, tokenizer_path("word_bpe_49k.json"))
+    """Encode the texts and give each piece, with its token ids, its place in a training sequence."""
+    return pack_documents(docs, tokenizer_path("word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [
