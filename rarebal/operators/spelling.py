@@ -44,3 +44,13 @@ def harmonise_spelling(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame
         new = report.where(F.col("column_name") == c).select(F.col("value").alias("_old"), F.col("replacement").alias("_new"))
         out = out.join(new, F.col(c) == F.col("_old"), "left").withColumn(c, F.coalesce("_new", c)).drop("_old", "_new")
     return out, report
+
+
+def spelled_like(df: DataFrame, spelled: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows with categories in the spelling of ``spelled``, which has one per level. Levels that it lacks stay."""
+    levels = stored(unpivot_pairs(spelled, columns).where("value IS NOT NULL").distinct())
+    out = df
+    for c in columns:
+        own = levels.where(F.col("column_name") == c).select(normal_form("value").alias("_form"), F.col("value").alias("_new"))
+        out = out.join(own, normal_form(c) == F.col("_form"), "left").withColumn(c, F.coalesce("_new", c)).drop("_form", "_new")
+    return out

@@ -7,21 +7,24 @@ pass over the patients gives the counts per quarter or fold, and every training
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rarebal.functions.times import utc_date
 from rarebal.operators import classify
 from rarebal.operators.balance import ClassSizes, replication_factor
 from rarebal.operators.cleaning import INTAKE_TYPES, cast_columns
+from rarebal.operators.dedup import latest_per_key
 from rarebal.operators.encoding import CategoryEncoding, fit_encoding, unpivot_pairs
 from rarebal.operators.evaluate import area_under_curve
 from rarebal.operators.joins import stored
 from rarebal.operators.model_store import save_classifier
+from rarebal.operators.spelling import spelled_like
 from rarebal.plans.common import CATEGORICAL, LABEL, NUMERIC, clean, labelled
-from rarebal.plans.history import harmonise_category_spelling
+from rarebal.plans.history import PLACEHOLDER_ID, complete_requests_from_history, harmonise_category_spelling
 from rarebal.plans.records import current_records, deduplicate_intake_records
 from rarebal.sources.replace import replace_table
 from rarebal.workspace import output_dir
@@ -32,6 +35,8 @@ NUM_TREES = 10
 CANDIDATES: tuple[tuple[str, int | None], ...] = (
     ("logistic_regression", None), ("decision_tree", 3), ("decision_tree", 5), ("decision_tree", 8),
     ("random_forest", 3), ("random_forest", 5), ("random_forest", 8))
+#: Steps of risk within which a call list is sorted.
+RISK_STEPS = 1000
 #: Models fitted at a time. Each is a series of small jobs, which leave most cores idle.
 AT_ONCE = 8
 
@@ -157,65 +162,154 @@ def _fold_areas(tested: list[DataFrame]) -> list[float]:
     return [r.auc for r in areas.orderBy("fold").collect()]
 
 
-def risk_factor_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Odds ratio of every clinical feature with the others held equal, from one logistic fit on all ten.
+@dataclass(frozen=True)
+class FullModel:
+    """A logistic model of numbers and category levels, fitted on complete rows.
 
-    Numbers count per unit, category levels against the column's most frequent one. Levels whose patients all
-    have one label have no finite ratio (NULL). They tell nothing about the other features, so the fit leaves
-    their rows out.
+    ``levels`` has (level, rows, rows of label 1) per column, the most frequent level first. It is the reference:
+    its block is all zeros, and so is that of a level the fit never saw.
     """
+
+    model: object | None
+    enc: CategoryEncoding
+    numeric: tuple[str, ...]
+    levels: dict[str, list[tuple[str | None, int, int]]]
+    total: int
+    ones: int
+
+    def features(self) -> Column:
+        return F.concat(F.array(*self.numeric), *[self.enc.block(c) for c in self.enc.columns if self.enc.slots(c)])
+
+    def odds_ratios(self) -> dict[tuple[str, int | None], float]:
+        """By column and, for categories, the level's place in ``levels``."""
+        if self.model is None:
+            return {}
+        odds = iter(np.exp(self.model.coefficients.toArray()).tolist())
+        ratios: dict[tuple[str, int | None], float] = {(c, None): next(odds) for c in self.numeric}
+        for c in self.enc.columns:
+            place = {level: n for n, (level, _, _) in enumerate(self.levels[c])}
+            ratios |= {(c, place[level]): next(odds) for level in self.enc.levels[c][:-1]}
+        return ratios
+
+
+def fit_full_model(rows: DataFrame, label: str, numeric: tuple[str, ...], categorical: tuple[str, ...]) -> FullModel:
+    """Maximum-likelihood fit, without penalty, on stored rows without missing numbers.
+
+    Levels whose rows all have one label have no finite coefficient. They tell nothing about the other features, so
+    the fit leaves their rows out.
+    """
+    found = unpivot_pairs(rows, categorical, label).groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(label).alias("ones")).collect()
+    found = sorted(found, key=lambda r: (-r.n, r.value is None, r.value or ""))
+    levels = {c: [(r.value, r.n, r.ones) for r in found if r.column_name == c] for c in categorical}
+    total, ones = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(label), F.lit(0))).first()
+    finite, fitted = _levels_with_both_labels(rows, label, {c: [v for v, _, _ in own] for c, own in levels.items()})
+    # The encoding drops a column's last level, so the most frequent one goes last.
+    enc = CategoryEncoding(tuple(categorical), {c: tuple(reversed(finite[c])) for c in categorical})
+    full = FullModel(None, enc, tuple(numeric), levels, total, ones)
+    if not 0 < ones < total or fitted.isEmpty():
+        return full
+    training = stored(fitted.select(full.features().alias(classify.FEATURES), F.col(label).cast("double").alias(classify.LABEL),
+                                    F.lit(1.0).alias(classify.WEIGHT)))
+    return replace(full, model=classify.fit_logistic(training))
+
+
+def complete_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per patient, stored: one spelling per category, five numbers, and the label. Patients without a
+    number, a known smoking status or a label are left out."""
     rows = current_records(harmonise_category_spelling(spark, data_dir))
     rows = cast_columns(labelled(clean(rows)), {c: INTAKE_TYPES[c] for c in NUMERIC})
-    numbers = [F.col(c).cast("double") for c in NUMERIC]
+    return stored(rows.where(_complete()).select("id", *CATEGORICAL, *[F.col(c).cast("double").alias(c) for c in NUMERIC], LABEL))
+
+
+def _complete() -> Column:
     complete = F.lit(True)
-    for n in numbers:
-        complete = complete & n.isNotNull() & ~F.isnan(n)
-    rows = stored(rows.where(complete).select(*CATEGORICAL, *[n.alias(c) for n, c in zip(numbers, NUMERIC)], LABEL))
-    return odds_ratios(rows, LABEL, NUMERIC, CATEGORICAL)
+    for c in NUMERIC:
+        complete = complete & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
+    return complete
 
 
-def odds_ratios(rows: DataFrame, label: str, numeric: tuple[str, ...], categorical: tuple[str, ...]) -> DataFrame:
-    """``feature``, ``level``, ``row_count``, ``stroke_rows`` and ``odds_ratio`` of complete, stored rows."""
-    spark = rows.sparkSession
-    levels = unpivot_pairs(rows, categorical, label).groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(label).alias("ones")).collect()
-    by_column = {c: sorted((r for r in levels if r.column_name == c), key=lambda r: (-r.n, r.value is None, r.value or ""))
-                 for c in categorical}
-    total, ones = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(label), F.lit(0))).first()
-    finite, fitted = _levels_with_both_labels(rows, label, by_column)
-    ratios: dict[tuple, float] = {}
-    if total and 0 < ones < total:
-        # The encoding drops a column's last level, so the most frequent one goes last.
-        enc = CategoryEncoding(tuple(categorical), {c: tuple(reversed(finite[c])) for c in categorical})
-        with_blocks = [c for c in categorical if enc.slots(c)]
-        features = F.concat(F.array(*numeric), *[enc.block(c) for c in with_blocks])
-        weighted = fitted.select(features.alias(classify.FEATURES), F.col(label).cast("double").alias(classify.LABEL),
-                                 F.lit(1.0).alias(classify.WEIGHT))
-        odds = iter(np.exp(classify.fit_logistic(stored(weighted)).coefficients.toArray()).tolist())
-        ratios = {(c, None): next(odds) for c in numeric}
-        for c in with_blocks:
-            ratios |= {(c, level, "level"): next(odds) for level in enc.levels[c][:-1]}
-    report = [(c, None, total, ones, ratios.get((c, None))) for c in numeric]
-    for c in categorical:
-        for place, r in enumerate(by_column[c]):
-            ratio = 1.0 if place == 0 else ratios.get((c, r.value, "level"))
-            report.append((c, r.value, r.n, r.ones, ratio if 0 < r.ones < r.n else None))
+def risk_factor_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Odds ratio of every clinical feature with the others held equal, from one logistic fit on all ten.
+
+    Numbers count per unit, category levels against the column's most frequent one. Levels whose patients all
+    have one label have no finite ratio (NULL).
+    """
+    return odds_ratio_table(spark, fit_full_model(complete_patients(spark, data_dir), LABEL, NUMERIC, CATEGORICAL))
+
+
+def odds_ratio_table(spark: SparkSession, full: FullModel) -> DataFrame:
+    """``feature``, ``level``, ``row_count``, ``stroke_rows`` and ``odds_ratio`` of a fitted model."""
+    ratios = full.odds_ratios()
+    report = [(c, None, full.total, full.ones, ratios.get((c, None))) for c in full.numeric]
+    for c, levels in full.levels.items():
+        for place, (level, n, ones) in enumerate(levels):
+            ratio = 1.0 if place == 0 else ratios.get((c, place))
+            report.append((c, level, n, ones, ratio if 0 < ones < n else None))
     return spark.createDataFrame(report, "feature string, level string, row_count long, stroke_rows long, odds_ratio double")
 
 
-def _levels_with_both_labels(rows: DataFrame, label: str, by_column: dict[str, list]) -> tuple[dict[str, list], DataFrame]:
+def _levels_with_both_labels(rows: DataFrame, label: str, levels: dict[str, list]) -> tuple[dict[str, list], DataFrame]:
     """Levels in order that keep both labels once rows of other levels are gone, and the rows left."""
-    kept = {c: [r.value for r in levels] for c, levels in by_column.items()}
+    kept = levels
     while True:
         left = rows
-        for c, levels in kept.items():
-            gone = [r.value for r in by_column[c] if r.value not in levels]
+        for c in kept:
+            gone = [v for v in levels[c] if v not in kept[c]]
             if gone:
                 out = F.col(c).isin([v for v in gone if v is not None])
                 left = left.where(~F.coalesce(out, F.lit(None in gone)))
         mixed = unpivot_pairs(left, list(kept), label).groupBy("column_name", "value").agg(
             F.min(label).alias("low"), F.max(label).alias("high")).where("low < high").collect()
-        now = {c: [v for v in levels if any(r.column_name == c and r.value == v for r in mixed)] for c, levels in kept.items()}
+        mixed = {(r.column_name, r.value) for r in mixed}
+        now = {c: [v for v in own if (c, v) in mixed] for c, own in kept.items()}
         if now == kept:
             return kept, left
         kept = now
+
+
+def rank_screening_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each facility's call list: its screened patients by falling stroke risk, from the model of all ten features.
+
+    Gaps are filled from history first. Of a patient's requests the latest counts; requests without a patient's id
+    count each. A patient who still lacks a number has no risk and comes last.
+    """
+    full = fit_full_model(complete_patients(spark, data_dir), LABEL, NUMERIC, CATEGORICAL)
+    requests = complete_requests_from_history(spark, data_dir)
+    nobody = F.col("id") == PLACEHOLDER_ID
+    latest = latest_per_key(requests.where(~nobody), "id", ["requested_at", "request_id"])
+    rows = cast_columns(latest.union(requests.where(nobody)), {c: INTAKE_TYPES[c] for c in NUMERIC})
+    rows = spelled_like(rows, harmonise_category_spelling(spark, data_dir), CATEGORICAL)
+    rows = stored(rows.select("facility", "request_id", "id", *CATEGORICAL, *[F.col(c).cast("double").alias(c) for c in NUMERIC]))
+    return ranked(rows.select("facility", "request_id", "id", F.when(_complete(), _risk(full, rows)).alias("risk")))
+
+
+def _risk(full: FullModel, rows: DataFrame) -> Column:
+    """Probability of label 1. Levels that only ever had one label decide by themselves, 0 before 1."""
+    if full.model is None:
+        return F.lit(full.ones / full.total if full.total else None).cast("double")
+    weights = [float(w) for w in full.model.coefficients.toArray()]
+    products = F.zip_with(full.features(), F.split(F.lit(",".join(map(repr, weights))), ",").cast("array<double>"), lambda x, w: x * w)
+    margin = F.aggregate(products, F.lit(float(full.model.intercept)), lambda total, x: total + x)
+    risk = 1 / (1 + F.exp(-margin))
+    for certain in (1, 0):
+        for c, levels in full.levels.items():
+            only = [v for v, n, ones in levels if ones == certain * n]
+            hit = F.coalesce(F.col(c).isin([v for v in only if v is not None]), F.lit(None in only))
+            risk = F.when(hit, F.lit(float(certain))).otherwise(risk)
+    return risk
+
+
+def ranked(rows: DataFrame) -> DataFrame:
+    """Rows with ``list_rank`` from 1 within each facility: greatest risk first, NULL last, ties by ``request_id``.
+
+    A facility's rows are numbered within steps of risk, and the rows in higher steps are counted first. So the
+    list of a large facility is not sorted in one task.
+    """
+    rows = rows.withColumn("_step", F.coalesce(-F.floor(F.col("risk") * RISK_STEPS), F.lit(1)))
+    sizes = rows.groupBy("facility", "_step").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("facility").orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("facility", "_step", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    own = Window.partitionBy("facility", "_step").orderBy(F.desc_nulls_last("risk"), "request_id")
+    return rows.withColumn("_place", F.row_number().over(own)).join(before, ["facility", "_step"]).select(
+        "facility", (F.col("_before") + F.col("_place")).cast("int").alias("list_rank"), "request_id", "id", "risk")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rarebal.operators.evaluate import area_under_curve
 from rarebal.operators.model_store import load_classifier, score_with
-from rarebal.plans import risk
+from rarebal.plans import history, risk
 from rarebal.plans.common import CATEGORICAL, LABEL, NUMERIC
 from rarebal.workspace import output_dir
 
@@ -102,7 +102,8 @@ def test_odds_ratios_equal_a_newton_fit(spark):
     y[job == "never ill"] = 0
     rows = [(float(a), float(b), str(s), str(j) if j != "c" else None, int(v)) for a, b, s, j, v in zip(age, bmi, sex, job, y)]
     df = spark.createDataFrame(rows, "age double, bmi double, sex string, job string, y int")
-    found = {(r.feature, r.level): r for r in risk.odds_ratios(df, "y", ("age", "bmi"), ("sex", "job")).collect()}
+    full = risk.fit_full_model(df, "y", ("age", "bmi"), ("sex", "job"))
+    found = {(r.feature, r.level): r for r in risk.odds_ratio_table(spark, full).collect()}
     some = job != "never ill"
     b = newton(np.stack([age, bmi, sex == "M", job == "b", job == "c"], 1)[some].astype(float), y[some])
     expected = dict(zip([("age", None), ("bmi", None), ("sex", "M"), ("job", "b"), ("job", None)], np.exp(b)))
@@ -120,3 +121,39 @@ def test_study_odds_ratios(spark, sf_small):
     for c in CATEGORICAL:
         own = [r for r in rows if r.feature == c]
         assert sum(r.row_count for r in own) == age.row_count and sum(r.odds_ratio == 1 for r in own) >= 1
+
+
+def test_call_lists_follow_the_odds_ratios(spark, sf_small):
+    rows = risk.rank_screening_requests(spark, sf_small).collect()
+    requests = {r.request_id: r for r in history.complete_requests_from_history(spark, sf_small).collect()}
+    latest = {}
+    for r in requests.values():
+        key = r.id if r.id != -1 else ("nobody", r.request_id)
+        if key not in latest or (r.requested_at, r.request_id) > latest[key]:
+            latest[key] = (r.requested_at, r.request_id)
+    assert sorted(r.request_id for r in rows) == sorted(n for _, n in latest.values())
+    by_facility = defaultdict(list)
+    for r in sorted(rows, key=lambda r: r.list_rank):
+        by_facility[r.facility].append(r)
+    for own in by_facility.values():
+        assert [r.list_rank for r in own] == list(range(1, len(own) + 1))
+        order = [(r.risk is None, -(r.risk or 0), r.request_id) for r in own]
+        assert order == sorted(order)
+    # Odds of two patients differ by the ratios of what they differ in.
+    ratios = {(r.feature, r.level): r.odds_ratio for r in risk.risk_factor_odds_ratios(spark, sf_small).collect()}
+
+    def log_odds(request):
+        total = 0.0
+        for c in NUMERIC:
+            value = float(request[c])
+            total += (value if c in ("bmi", "avg_glucose_level") else int(value)) * np.log(ratios[c, None])
+        for c in CATEGORICAL:
+            if (c, request[c]) in ratios and ratios[c, request[c]] is None:
+                return None
+            total += np.log(ratios.get((c, request[c]), 1))
+        return total
+
+    plain = [(r.risk, log_odds(requests[r.request_id])) for r in rows if r.risk is not None and 0 < r.risk < 1
+             and all((c, requests[r.request_id][c]) in ratios for c in CATEGORICAL)]
+    shifts = [np.log(p / (1 - p)) - own for p, own in plain if own is not None]
+    assert len(shifts) > 20 and np.ptp(shifts) < 1e-6
