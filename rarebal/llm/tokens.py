@@ -15,14 +15,18 @@ import string
 from array import array
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words that a task remembers, in about 120 MB.
-REMEMBERED_WORDS = 500_000
-#: Texts are encoded and sent on in slices of about this many characters.
-SLICE_CHARS = 4_000_000
+#: Words that a task remembers, in about 50 MB.
+REMEMBERED_WORDS = 200_000
+#: Words of plain letters that a task remembers besides, in about 15 MB.
+REMEMBERED_LETTERS = 400_000
+#: Texts are encoded and sent on in slices of about this many bytes.
+SLICE_BYTES = 2_000_000
 
 # White space as tokenizer patterns define it (Unicode's White_Space property).
 _WHITE = r"\t-\r \x85\xa0  -     　"
@@ -34,6 +38,9 @@ _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _SYMBOLS = {byte: chr(0x100 + n) for n, byte in enumerate(b for b in range(0x100) if b not in _VISIBLE)}
 
 _MARKS = string.punctuation.replace("'", "")
+_LETTERS_AND_MARKS = rf"^(?P<letters>[A-Za-z\x{{C0}}-\x{{D6}}\x{{D8}}-\x{{F6}}\x{{F8}}-\x{{FF}}]+)(?P<marks>[{re.escape(_MARKS)}]*)$"
+#: Words that are encoded as one text.
+ENCODED_TOGETHER = 1000
 
 
 class _NotAlone(Exception):
@@ -107,6 +114,10 @@ class TextEncoder:
         self.words = _Words(lambda word: self._chunk_ids(before + word), self.keeps_spaces)
         self.chunks = _Words(self._chunk_ids, False)
         self.marks = _Words(self._model_ids, False)
+        self.known, self.known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self.between = "\n " if self.keeps_spaces else " | "
+        between_ids = self.tokenizer.encode(self.between.strip(" "), add_special_tokens=False).ids
+        self.between_id, self.plain_words = between_ids[0], self.plain_words and len(between_ids) == 1
 
     def _chunk_ids(self, chunk: str) -> bytes:
         """Ids of a stretch of text that the pre-tokenizer cuts off on both sides.
@@ -157,6 +168,85 @@ class TextEncoder:
         except _NotAlone:
             return b"".join(map(self.chunks.__getitem__, _CHUNK.findall(text)))
 
+    def _plain_word_ids(self, words: pa.StringArray) -> pa.BinaryArray:
+        """Ids of those words that are Latin letters with or without marks after them; NULL for the others.
+
+        Many words share their letters, and texts repeat them. So letters are encoded once and remembered. New ones
+        are encoded together, with a token between them that no letters contain.
+        """
+        found = pc.extract_regex(words, _LETTERS_AND_MARKS)
+        letters, marks = (pc.fill_null(found.field(name), "").dictionary_encode() for name in ("letters", "marks"))
+        distinct = letters.dictionary if self.keeps_spaces else pc.utf8_lower(letters.dictionary)
+        at = pc.index_in(distinct, value_set=self.known)
+        new = distinct.filter(at.is_null())
+        places = at.fill_null(0).to_numpy().astype(np.int64)
+        places[at.is_null().to_numpy(zero_copy_only=False)] = len(self.known) + np.arange(len(new))
+        self.known, self.known_ids = pa.concat_arrays([self.known, new]), pa.concat_arrays([self.known_ids, self._together(new)])
+        front = self.known_ids.take(pa.array(places))
+        if len(self.known) > REMEMBERED_LETTERS:
+            self.known, self.known_ids = distinct, front
+        back = pa.array([self.marks[m] if m else b"" for m in marks.dictionary.to_pylist()], pa.binary())
+        joined = pc.binary_join_element_wise(front.take(letters.indices), back.take(marks.indices), pa.scalar(b"", pa.binary()))
+        return pc.if_else(found.is_valid(), joined, None)
+
+    def _together(self, letters: pa.StringArray) -> pa.BinaryArray:
+        """Ids of words of letters, encoded as a few long texts."""
+        groups = pa.array([*range(0, len(letters), ENCODED_TOGETHER), len(letters)], pa.int32())
+        lines = pc.binary_join(pa.ListArray.from_arrays(groups, letters), self.between)
+        encodings = self.tokenizer.encode_batch_fast([self.between + t for t in lines.to_pylist()], add_special_tokens=False)
+        tokens = np.concatenate([np.zeros(0, np.uint32), *(np.array(e.ids, np.uint32) for e in encodings)])
+        own = tokens != self.between_id
+        ends = np.append(np.cumsum(own)[~own], own.sum()).astype(np.int32) * 4
+        return pa.Array.from_buffers(pa.binary(), len(letters), [None, pa.py_buffer(ends), pa.py_buffer(tokens[own])])
+
+    def encode_all(self, texts: pa.StringArray, end: bytes) -> pa.BinaryArray:
+        """The ids of many texts, each followed by `end`.
+
+        Arrow cuts the texts into words and numbers the distinct ones, of which each is encoded once. The ids are
+        gathered by these numbers. Texts that can't be cut at every space are encoded one by one.
+        """
+        n = len(texts)
+        if not (self.keeps_spaces or self.drops_spaces):
+            return pa.array([self._ids(t) + end for t in texts.to_pylist()], pa.binary())
+        lists = pc.split_pattern(texts, " ")
+        words, starts = lists.flatten().dictionary_encode(), lists.offsets.to_numpy().astype(np.int64)
+        starts, sizes, numbers = starts[:-1] - starts[0], np.diff(starts), words.indices.to_numpy().astype(np.int64)
+        distinct = words.dictionary
+        plain = self._plain_word_ids(distinct) if self.plain_words else pa.nulls(len(distinct), pa.binary())
+        others = np.flatnonzero(plain.is_null().to_numpy(zero_copy_only=False))
+        whole = np.zeros(n, bool)  # texts to encode as they are
+        for name in self.added:
+            whole |= pc.match_substring(texts, name).to_numpy(zero_copy_only=False)
+        touching, first, ids = np.zeros(len(distinct), bool), [], []
+        for i, word in zip(others.tolist(), distinct.take(pa.array(others)).to_pylist()):
+            touching[i] = self.keeps_spaces and (not word or word[0].isspace() or word[-1].isspace())
+            ids.append(b"" if touching[i] else self.words[word])
+        if self.keeps_spaces:  # a text's first word has no space before it
+            first = distinct.take(pa.array(numbers[starts])).to_pylist()
+            misfits = touching[numbers]
+            misfits[starts] = [not w or w[-1].isspace() for w in first]
+            whole |= np.logical_or.reduceat(misfits, starts)
+            ids += [b"" if w else self.chunks[word] for word, w in zip(first, whole)]
+        at = np.flatnonzero(whole)
+        ids += [self.encode(texts[i].as_py()) for i in at.tolist()] + [end]
+
+        # Each text's entries among all ids: its words, or itself, and the end.
+        entry = np.arange(len(distinct))
+        entry[others] = len(distinct) + np.arange(len(others))
+        numbers = entry[numbers]
+        if self.keeps_spaces:
+            numbers[starts] = len(distinct) + len(others) + np.arange(n)
+        last = len(distinct) + len(ids) - 1
+        entries = np.where(whole, 1, sizes) + 1
+        places = np.cumsum(entries) - entries
+        gathered = np.full(int(entries.sum()), last)
+        gathered[places[at]] = last - len(at) + np.arange(len(at))
+        cut = np.repeat(~whole, sizes)
+        gathered[(np.repeat(places - starts, sizes) + np.arange(len(numbers)))[cut]] = numbers[cut]
+        joined = pa.concat_arrays([plain, pa.array(ids, pa.binary())]).take(pa.array(gathered))
+        offsets = np.frombuffer(joined.buffers()[1], np.int32)[: len(joined) + 1][np.append(places, len(joined))]
+        return pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(offsets), joined.buffers()[2]])
+
 
 @functools.lru_cache(maxsize=2)
 def text_encoder(path: str) -> TextEncoder:
@@ -171,20 +261,19 @@ def encode_batches(
     """Ids and encoded texts of record batches with these two columns, in slices of bounded size."""
     encoder, end = text_encoder(tokenizer_file), end_id.to_bytes(4, "little")
     for batch in batches:
-        ids, texts = batch.columns
-        first, chars, encoded = 0, 0, []
-        for at, text in enumerate(texts):
-            text = text.as_py() or ""
-            # Encoding leaves no reference cycles, and each full collection would walk all known words.
-            gc.disable()
-            try:
-                encoded.append(encoder.encode(text) + end)
-            finally:
-                gc.enable()
-            chars += len(text)
-            if chars >= SLICE_CHARS or at == len(texts) - 1:
-                yield ids.slice(first, len(encoded)), pa.array(encoded, pa.binary())
-                first, chars, encoded = at + 1, 0, []
+        ids, texts = batch.column(0), pc.fill_null(batch.column(1), "")
+        slices = np.cumsum(pc.binary_length(texts).to_numpy()) // SLICE_BYTES
+        bounds = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(ids)]
+        for first, last in zip(bounds, bounds[1:]):
+            if first < last:
+                # Encoding leaves no reference cycles, and each full collection would walk all known words.
+                gc.disable()
+                try:
+                    encoded = encoder.encode_all(texts.slice(first, last - first), end)
+                finally:
+                    gc.enable()
+                yield ids.slice(first, last - first), encoded
+        pa.default_memory_pool().release_unused()
 
 
 def encode_texts(
