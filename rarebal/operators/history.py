@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarebal.functions.times import DAY_MICROS
+from rarebal.operators.joins import stored
+from rarebal.operators.repeats import split_by_repeats
 
 def last_known(df: DataFrame, key: str, at: Column, order: Sequence[str], cells: Mapping[str, str],
                *, with_own: bool = False) -> DataFrame:
@@ -77,11 +79,17 @@ def validity_periods(df: DataFrame, key: str, at: str, order: Sequence[str], val
     Rows of a key are its versions by ``at``; of several at one time the last by ``order`` counts. A version opens
     a period if it differs from the one before it (NULL equals NULL). ``valid_to`` is the start of the next
     period, and NULL for the current one. Rows without key or time are left out.
+
+    A key with a single row has a single period, so only the others are compared.
     """
     newest = F.max(F.struct(*order, F.struct(*values).alias("state")))["state"]
-    versions = df.where(F.col(key).isNotNull() & F.col(at).isNotNull()).groupBy(key, at).agg(newest.alias("_state"))
+    rows = df.where(F.col(key).isNotNull() & F.col(at).isNotNull()).select(key, at, *order, *[c for c in values if c not in order])
+    once, again = split_by_repeats(rows, [key])
+    # Stored, since each search reads its input twice.
+    versions = stored(again.groupBy(key, at).agg(newest.alias("_state")))
     changes = last_known(versions, key, F.unix_micros(at), [], {"_old": "_state"})
-    changes = changes.where(~F.col("_state").eqNullSafe(F.col("_old"))).drop("_old")
+    changes = stored(changes.where(~F.col("_state").eqNullSafe(F.col("_old"))).drop("_old"))
     # The next period's start is the last one on a clock that runs backward.
     periods = last_known(changes, key, -F.unix_micros(at), [], {"valid_to": at})
-    return periods.select(key, "_state.*", F.col(at).alias("valid_from"), "valid_to")
+    single = once.select(key, *values, F.col(at).alias("valid_from"), F.lit(None).cast(df.schema[at].dataType).alias("valid_to"))
+    return single.union(periods.select(key, "_state.*", F.col(at).alias("valid_from"), "valid_to"))
