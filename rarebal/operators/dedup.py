@@ -1,6 +1,7 @@
 """Deduplication of landed rows.
 
-Both operators aggregate rather than window: a window sends every row of a key to one task, while an
+Rows that have no other to compare with pass without a shuffle (see :mod:`rarebal.operators.repeats`). For the
+others both operators aggregate rather than window: a window sends every row of a key to one task, while an
 aggregate combines rows inside each map task first, so a key that holds a large share of the table
 (a patient sent many times, a file loaded twice) still becomes one small record per task before the
 shuffle.
@@ -13,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rarebal.operators.repeats import split_by_repeats
+
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row that is greatest by ``order`` (compared left to right).
@@ -29,4 +32,5 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
 
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Rows equal in every column (NULL equal to NULL) collapse to one."""
-    return df.dropDuplicates()
+    once, again = split_by_repeats(df, df.columns)
+    return once.union(again.dropDuplicates())
