@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rarebal.operators.repeats import split_by_repeats
+
 # Name of the hidden column that identifies a stored row for keyed randomness.
 ROW_KEY = "_row_key"
 #: Copies of a frequent row that one task emits together.
@@ -32,12 +34,14 @@ def with_row_key(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 
     It is a hash of the whole row and a number that tells equal rows apart. So it depends neither on
     how the rows are stored nor on partitioning, and exact repeats are still drawn independently.
-    Equal rows are counted by a hash aggregate, combined before the shuffle, and emitted again. Only
-    ``columns`` and the hash are shuffled. The copies of a frequent row are emitted by many tasks.
+    Rows without an equal one pass as they are. Equal rows are counted by a hash aggregate, combined before the
+    shuffle, and emitted again. Only ``columns`` and the hash are shuffled. The copies of a frequent row are emitted
+    by many tasks.
     """
     kept = list(columns or df.columns)
     hashed = df.select(*kept, F.xxhash64(*df.columns).alias("_row"))
-    counted = hashed.groupBy(*kept, "_row").agg(F.count(F.lit(1)).cast("int").alias("_n"))
+    once, again = split_by_repeats(hashed, ["_row"])
+    counted = again.groupBy(*kept, "_row").agg(F.count(F.lit(1)).cast("int").alias("_n"))
     last = F.col("_n") - 1
     few, ranges = counted, None
     if _has_frequent_rows(df):
@@ -53,6 +57,7 @@ def with_row_key(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     copies = few.select(*kept, "_row", F.lit(0).alias("_from"), last.alias("_to"))
     copies = copies if ranges is None else copies.union(ranges)
     copies = copies.select(*kept, "_row", F.explode(F.sequence("_from", "_to")).alias("_copy_no"))
+    copies = once.withColumn("_copy_no", F.lit(0)).union(copies)
     return copies.select(*kept, F.struct(F.col("_row").alias("row"), F.col("_copy_no").alias("copy")).alias(ROW_KEY))
 
 
