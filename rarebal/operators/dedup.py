@@ -26,8 +26,9 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
     keys = [key] if isinstance(key, str) else list(key)
     rest = [c for c in df.columns if c not in keys and c not in order]
     packed = F.struct(*[F.col(c) for c in list(order) + rest])
-    best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
-    return best.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns])
+    once, again = split_by_repeats(df, keys)
+    best = again.groupBy(*keys).agg(F.max(packed).alias("_best"))
+    return once.union(best.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns]))
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rarebal.operators.dedup import distinct_rows
+from rarebal.operators.dedup import distinct_rows, latest_per_key
 from rarebal.operators.history import validity_periods
 from rarebal.operators.repeats import split_by_repeats
 from rarebal.sources.tables import with_row_key
@@ -16,7 +16,7 @@ def single(spark):
 
 
 @pytest.mark.parametrize("job", [
-    distinct_rows, with_row_key,
+    distinct_rows, with_row_key, lambda df: latest_per_key(df, "id", ["at"]),
     lambda df: validity_periods(df, "id", "at", [], ["task"])])
 def test_single_rows_are_not_shuffled(single, job):
     moved = job(single).select("task", F.spark_partition_id().alias("now")).groupBy("task", "now").count().collect()
