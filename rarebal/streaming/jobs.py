@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from rarebal.operators import classify, dedup, encoding, profile
 from rarebal.operators.cleaning import INTAKE_TYPES, cast_columns, drop_marker_rows, label_as_int
+from rarebal.operators.repeats import split_by_repeats
 from rarebal.sources import replace
 from rarebal.sources.parquet import write_parquet
 
@@ -121,13 +122,15 @@ def start_remove_repeats(source: DataFrame, folder: str, checkpoint: str, *,
 
     Repeats of a line share source_file, line_no and ingested_at. A batch's lines are compared with the
     stored ones of the same landing days, which are partitions of the output. A batch that runs again
-    after a crash finds the lines it has stored already, so it adds only what is missing.
+    after a crash finds the lines it has stored already, so it adds only what is missing. Each task writes a range of
+    days, or part of a large one, so that the number of files grows with the days and not with days times tasks.
     """
     columns = source.columns
 
     def forward(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
-        lines = batch.dropDuplicates(list(LINE)).withColumn("landed_on", F.date_format("ingested_at", "yyyy-MM-dd"))
+        once, again = split_by_repeats(batch, LINE)
+        lines = once.union(again.dropDuplicates(list(LINE))).withColumn("landed_on", F.date_format("ingested_at", "yyyy-MM-dd"))
         if replace.exists(spark, folder):
             days = [r[0] for r in lines.select(F.coalesce("landed_on", F.lit(""))).distinct().collect()]
             stored = spark.read.schema(lines.schema).parquet(folder)
@@ -135,7 +138,8 @@ def start_remove_repeats(source: DataFrame, folder: str, checkpoint: str, *,
                 *[F.col(c).alias(f"_{c}") for c in LINE])
             same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LINE]
             lines = lines.join(stored, same, "left_anti")
-        lines.select(*columns, "landed_on").write.mode("append").partitionBy("landed_on").parquet(folder)
+        lines = lines.select(*columns, "landed_on").repartitionByRange("landed_on", *LINE)
+        lines.write.mode("append").partitionBy("landed_on").parquet(folder)
 
     writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(forward)
     return _trigger(writer, available_now).start()
