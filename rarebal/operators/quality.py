@@ -11,13 +11,16 @@ from rarebal.functions.missing import is_missing
 from rarebal.functions.numbers import convert
 from rarebal.operators.joins import with_lookup_flag
 
+#: Cells that convert to every numeric type. Most do, and one look spares them the full rules.
+PLAIN_NUMBER = r"^[0-9]{1,9}(\.[0-9]{1,9})?\z"
 
 
 def bad_number(df: DataFrame, types: Mapping[str, str]) -> Column:
     """True where some numeric cell is present (not missing) yet fails conversion."""
     cond = F.lit(False)
     for c, t in types.items():
-        cond = cond | (~is_missing(F.col(c)) & convert(F.col(c), t).isNull())
+        plain = F.coalesce(F.col(c).rlike(PLAIN_NUMBER), F.lit(False))
+        cond = cond | (~plain & ~is_missing(F.col(c)) & convert(F.col(c), t).isNull())
     return cond
 
 
