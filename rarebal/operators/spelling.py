@@ -33,13 +33,14 @@ def replaced_spellings(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         "column_name", "value", "replacement", "row_count")
 
 
-def harmonise_spelling(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def harmonise_spelling(df: DataFrame, columns: Sequence[str], rows: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The rows with one spelling per level in each of ``columns``, and the stored report of what was replaced.
 
+    If only some ``rows`` of the table are wanted, they get the spellings that are most frequent in all of it.
     NULL stays NULL. Only replaced spellings are looked up; they are few, so the lookups are broadcast.
     """
     report = stored(replaced_spellings(df, columns))
-    out = df
+    out = df if rows is None else rows
     for c in columns:
         new = report.where(F.col("column_name") == c).select(F.col("value").alias("_old"), F.col("replacement").alias("_new"))
         out = out.join(new, F.col(c) == F.col("_old"), "left").withColumn(c, F.coalesce("_new", c)).drop("_old", "_new")

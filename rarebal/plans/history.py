@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +35,12 @@ def build_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return validity_periods(intake(spark, data_dir), "id", "ingested_at", ["source_file", "line_no"], PROFILED)
 
 
-def harmonise_category_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed rows in which each category has one spelling. What was replaced is reported below the job folder."""
-    rows, report = harmonise_spelling(intake(spark, data_dir), CATEGORICAL)
+def harmonise_category_spelling(spark: SparkSession, data_dir: str,
+                                choose: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """Landed rows, or those that ``choose`` takes of them, in which each category has one spelling. What was replaced
+    is reported below the job folder."""
+    landed = intake(spark, data_dir)
+    rows, report = harmonise_spelling(landed, CATEGORICAL, choose(landed))
     write_parquet(report, f"{output_dir(spark, data_dir, 'harmonise_category_spelling')}/replaced", mode="overwrite")
     return rows
 

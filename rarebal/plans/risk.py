@@ -217,7 +217,7 @@ def fit_full_model(rows: DataFrame, label: str, numeric: tuple[str, ...], catego
 def complete_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per patient, stored: one spelling per category, five numbers, and the label. Patients without a
     number, a known smoking status or a label are left out."""
-    rows = current_records(harmonise_category_spelling(spark, data_dir))
+    rows = harmonise_category_spelling(spark, data_dir, current_records)
     rows = cast_columns(labelled(clean(rows)), {c: INTAKE_TYPES[c] for c in NUMERIC})
     return stored(rows.where(_complete()).select("id", *CATEGORICAL, *[F.col(c).cast("double").alias(c) for c in NUMERIC], LABEL))
 
