@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rarebal.functions.times import DAY_MICROS
 from rarebal.operators.joins import stored
-from rarebal.operators.repeats import split_by_repeats
+from rarebal.operators.repeats import split_by_hashes, split_by_repeats
 
 def last_known(df: DataFrame, key: str, at: Column, order: Sequence[str], cells: Mapping[str, str],
                *, with_own: bool = False) -> DataFrame:
@@ -46,6 +46,8 @@ def fill_from_history(rows: DataFrame, history: DataFrame, key: str, rows_at: st
     tables have. A cell takes the value of the key's latest history row that isn't missing and isn't later
     than ``rows_at``; equal times go by ``order``. Columns ``<column>_filled`` tell where that happened. Keys
     that are NULL or one of ``placeholders`` match nothing, and so do rows without a time.
+
+    History of keys that no row asks about is left out before the search.
     """
     gap = F.lit(False)
     for is_missing in missing.values():
@@ -63,6 +65,10 @@ def fill_from_history(rows: DataFrame, history: DataFrame, key: str, rows_at: st
         *[F.lit(None).cast(facts.schema[f"_fact_{c}"].dataType).alias(f"_fact_{c}") for c in missing],
         F.struct(*rows.columns).alias("_row"))
     cells = {f"_known_{c}": f"_fact_{c}" for c in missing}
+    # Equal keys have equal hashes only if their types are equal.
+    common = facts.select("_id").union(asking.select("_id")).schema["_id"].dataType
+    facts, asking = [part.withColumn("_id", F.col("_id").cast(common)) for part in (facts, asking)]
+    _, facts = split_by_hashes(facts, ["_id"], asking.select(F.xxhash64("_id").alias("_hash")))
     answered = last_known(facts.union(asking), "_id", F.unix_micros("_time"), ["_asks", *order], cells)
     answered = answered.where("_asks = 1").select("_row.*", *cells)
     untouched = rows.where(~open_).withColumns({new: F.lit(None).cast(answered.schema[new].dataType) for new in cells})

@@ -223,9 +223,10 @@ def complete_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _complete() -> Column:
+    """Whether all numbers are known. NaN is greater than infinity, so one comparison finds both it and NULL."""
     complete = F.lit(True)
     for c in NUMERIC:
-        complete = complete & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
+        complete = complete & (F.col(c).cast("double") <= F.lit(float("inf")))
     return complete
 
 
