@@ -54,3 +54,8 @@ def test_missing_rule_on_typed_column(spark):
     df = spark.createDataFrame([(1.0,), (float("nan"),), (None,)], "x double")
     got = [r[0] for r in df.select(is_missing(F.col("x"), data_type=df.schema["x"].dataType)).collect()]
     assert got == [False, True, True]
+
+
+def test_a_conversion_examines_its_cell_once(spark):
+    plan = spark.createDataFrame([("1",)], "v string").select(text_to_int("v").alias("i"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("RLIKE") == 1
